@@ -7,10 +7,17 @@ that write tables work in a new folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from . import tables
 from .operators import durations, merge, quality, reports, routes, stations, trends
+from .plans import loader, run_log, upsert
+from .session import work_dir
+from .sources import archives as _arch
+from .sources import fact_table, staging, trip_csv
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,3 +160,152 @@ def distinct_staged_rows(spark, data_dir):
 
 def load_reconciliation(spark, data_dir):
     return merge.load_reconciliation(_rides(spark, data_dir), _history(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Archives, landing, CSV and staging
+# ---------------------------------------------------------------------------
+
+
+
+def _land_all(spark, data_dir, name):
+    root = work_dir(spark, name)
+    manifest = _arch.land_archives(tables.trip_archives(spark, data_dir), root).checkpoint()
+    return root, manifest
+
+
+def _landed_paths(root, manifest):
+    return [_arch.landed_file_path(root, r["path"])
+            for r in manifest.select("path").distinct().collect()]
+
+
+def archive_extract(spark, data_dir):
+    return _arch.extract_archives(tables.trip_archives(spark, data_dir))
+
+
+def landing_stage(spark, data_dir):
+    _, manifest = _land_all(spark, data_dir, "landing")
+    return manifest
+
+
+def csv_typed_scan(spark, data_dir):
+    root, manifest = _land_all(spark, data_dir, "csv-scan")
+    accepted, _ = trip_csv.typed_scan(spark, _landed_paths(root, manifest))
+    return accepted
+
+
+def quarantine_bad_records(spark, data_dir):
+    root, manifest = _land_all(spark, data_dir, "quarantine")
+    raw = trip_csv.read_raw(spark, _landed_paths(root, manifest))
+    return trip_csv.bad_records(trip_csv.with_checks(raw))
+
+
+def archive_inventory(spark, data_dir):
+    root, manifest = _land_all(spark, data_dir, "inventory")
+    raw = trip_csv.read_raw(spark, _landed_paths(root, manifest))
+    return run_log.archive_inventory(tables.trip_archives(spark, data_dir),
+                                     run_log.landed_record_counts(raw, manifest))
+
+
+def current_staging_month(spark, data_dir, month="2026-11"):
+    root = work_dir(spark, "staging")
+    loader.land_months(spark, tables.trip_archives(spark, data_dir), [month], root)
+    return staging.stage_month(spark, root, month)
+
+
+# ---------------------------------------------------------------------------
+# The trip table and monthly loads
+# ---------------------------------------------------------------------------
+
+def _table_name(prefix):
+    return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def _trip_table_from_history(spark, data_dir, name):
+    """A new catalog trip table holding the rows of ``ride_history``."""
+    table = _table_name(name)
+    fact_table.write_trip_table(spark, _history(spark, data_dir), table,
+                                work_dir(spark, name) + "/table")
+    return table
+
+
+def write_fact_table(spark, data_dir):
+    table = _trip_table_from_history(spark, data_dir, "trips")
+    return spark.table(table)
+
+
+def compact_fact_partitions(spark, data_dir):
+    table = _table_name("trips")
+    root = work_dir(spark, "compact")
+    fact_table.create_trip_table(spark, table, root + "/table")
+    # The table as incremental appends leave it: several small files per day.
+    _history(spark, data_dir).repartition(4).write.insertInto(table)
+    fact_table.compact_partitions(spark, table, root + "/compacted")
+    return spark.table(table)
+
+
+def scan_trips_window(spark, data_dir, start_day="2023-06-01", end_day="2023-06-30",
+                      station_id="00417"):
+    table = _trip_table_from_history(spark, data_dir, "trips")
+    return fact_table.scan_trips(spark, table, start_day, end_day, station_id)
+
+
+def merge_new_rides(spark, data_dir):
+    table = _trip_table_from_history(spark, data_dir, "trips")
+    inserted = merge.insert_only_merge(spark.table(table), _rides(spark, data_dir)).checkpoint()
+    fact_table.append_trips(inserted, table)
+    return inserted
+
+
+def upsert_latest_rides(spark, data_dir):
+    table = _trip_table_from_history(spark, data_dir, "trips")
+    upsert.upsert_latest_rides(spark, table, _rides(spark, data_dir))
+    return spark.table(table)
+
+
+def publish_report_views(spark, data_dir):
+    table = _trip_table_from_history(spark, data_dir, "trips")
+    return reports.publish_report_views(spark, table)
+
+
+def ingest_month(spark, data_dir, run_date=_dt.date(2026, 12, 15)):
+    table = _trip_table_from_history(spark, data_dir, "trips")
+    return loader.ingest_month(spark, tables.trip_archives(spark, data_dir), run_date, table,
+                               work_dir(spark, "landing"))
+
+
+def backfill_months(spark, data_dir, first_run=_dt.date(2020, 5, 15),
+                    last_run=_dt.date(2026, 12, 15)):
+    table = _table_name("trips")
+    fact_table.create_trip_table(spark, table, work_dir(spark, "backfill") + "/table")
+    return loader.backfill(spark, tables.trip_archives(spark, data_dir), first_run, last_run,
+                           table, work_dir(spark, "landing"))
+
+
+def resume_backfill(spark, data_dir, last_run=_dt.date(2026, 12, 15)):
+    table = _trip_table_from_history(spark, data_dir, "trips")
+    log = _table_name("load_runs")
+    runs = tables.load_runs(spark, data_dir)
+    runs.write.option("path", work_dir(spark, "run-log")).saveAsTable(log)
+    return loader.resume(spark, tables.trip_archives(spark, data_dir), log, table,
+                         work_dir(spark, "landing"), last_run)
+
+
+# ---------------------------------------------------------------------------
+# Run log
+# ---------------------------------------------------------------------------
+
+def source_month(spark, data_dir):
+    return run_log.run_months(tables.load_runs(spark, data_dir))
+
+
+def month_paths(spark, data_dir):
+    return run_log.month_paths(tables.load_runs(spark, data_dir))
+
+
+def load_status_by_month(spark, data_dir):
+    return run_log.load_status_by_month(tables.load_runs(spark, data_dir))
+
+
+def missing_months(spark, data_dir, first_month="2020-04", last_month="2026-11"):
+    return run_log.missing_months(tables.trip_archives(spark, data_dir), first_month, last_month)

@@ -8,8 +8,11 @@ unset, as in tests.
 
 from __future__ import annotations
 
+import io
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -54,3 +57,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one run of a job, under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/veloflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Operators that run Python inside tasks (``mapInPandas``, ``applyInPandas``)
+    call this first.  The package is zipped once per session into the shared
+    checkpoint folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_veloflow_shipped", False):
+        return
+    from .storage import write_bytes
+    package = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(package):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package)))
+    target = f"{work_dir(spark, 'pyfiles')}/veloflow.zip"
+    write_bytes(target, buf.getvalue())
+    sc.addPyFile(target)
+    sc._veloflow_shipped = True
