@@ -13,8 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from . import tables
-from .operators import durations, merge, quality, reports, routes, stations, trends
-from .plans import loader, run_log, upsert
+from .operators import (concurrency, durations, merge, quality, reports, routes, sketches,
+                        stations, trends)
+from .plans import incremental, loader, run_log, upsert
 from .session import work_dir
 from .sources import archives as _arch
 from .sources import fact_table, staging, trip_csv
@@ -309,3 +310,42 @@ def load_status_by_month(spark, data_dir):
 
 def missing_months(spark, data_dir, first_month="2020-04", last_month="2026-11"):
     return run_log.missing_months(tables.trip_archives(spark, data_dir), first_month, last_month)
+
+
+# ---------------------------------------------------------------------------
+# Incremental report and concurrency
+# ---------------------------------------------------------------------------
+
+def incremental_daily_report(spark, data_dir):
+    table = _trip_table_from_history(spark, data_dir, "trips")
+    report = work_dir(spark, "daily-report")
+    incremental.create_report(spark, table, report)
+    return incremental.merge_files_with_report(spark, table, report, _rides(spark, data_dir))
+
+
+def peak_concurrent_rides(spark, data_dir):
+    return concurrency.peak_concurrent_rides(_history(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Approximate answers and sampling
+# ---------------------------------------------------------------------------
+
+def approx_duration_quantiles(spark, data_dir):
+    return sketches.approx_duration_quantiles(_history(spark, data_dir))
+
+
+def approx_distinct_routes_weekly(spark, data_dir):
+    return sketches.approx_distinct_routes_weekly(_history(spark, data_dir))
+
+
+def approx_distinct_stations_monthly(spark, data_dir):
+    return sketches.approx_distinct_stations_monthly(_history(spark, data_dir))
+
+
+def approx_heavy_hitter_routes(spark, data_dir):
+    return sketches.approx_heavy_hitter_routes(_history(spark, data_dir))
+
+
+def stratified_sample_monthly(spark, data_dir, seed=42):
+    return sketches.stratified_sample(_history(spark, data_dir), 0.01, seed)
