@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from . import tables
-from .operators import (concurrency, durations, merge, quality, reports, routes, sketches,
-                        stations, trends)
+from .operators import (concurrency, durations, graph, merge, models, quality, reports,
+                        routes, sketches, stations, trends)
 from .plans import incremental, loader, run_log, upsert
 from .session import work_dir
 from .sources import archives as _arch
@@ -349,3 +349,51 @@ def approx_heavy_hitter_routes(spark, data_dir):
 
 def stratified_sample_monthly(spark, data_dir, seed=42):
     return sketches.stratified_sample(_history(spark, data_dir), 0.01, seed)
+
+
+# ---------------------------------------------------------------------------
+# Station graph
+# ---------------------------------------------------------------------------
+
+def station_components(spark, data_dir):
+    trips = _history(spark, data_dir)
+    return graph.connected_components(graph.station_nodes(trips), graph.station_edges(trips))
+
+
+def station_pagerank(spark, data_dir):
+    trips = _history(spark, data_dir)
+    return graph.pagerank(graph.station_nodes(trips), graph.station_edges(trips))
+
+
+def station_communities(spark, data_dir):
+    trips = _history(spark, data_dir)
+    return graph.label_propagation(graph.station_nodes(trips), graph.station_edges(trips))
+
+
+# ---------------------------------------------------------------------------
+# Models
+# ---------------------------------------------------------------------------
+
+def member_type_classifier(spark, data_dir):
+    model = models.train_member_classifier(_history(spark, data_dir))
+    model.save(work_dir(spark, "member-model"))
+    return models.score_members(model, _rides(spark, data_dir))
+
+
+def trip_duration_regression(spark, data_dir):
+    model = models.train_duration_model(_history(spark, data_dir))
+    model.save(work_dir(spark, "duration-model"))
+    return models.predict_durations(model, _rides(spark, data_dir))
+
+
+def station_zones_kmeans(spark, data_dir):
+    coords = stations.station_coordinates(_history(spark, data_dir))
+    return models.station_zones(coords)
+
+
+def station_demand_forecast(spark, data_dir):
+    return models.demand_forecast(_history(spark, data_dir))
+
+
+def anomalous_trips(spark, data_dir):
+    return models.anomalous_trips(_history(spark, data_dir))

@@ -18,11 +18,12 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "veloflow",
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "4g") -> SparkSession:
     """A session with adaptive execution and no web UI."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
