@@ -16,6 +16,7 @@ from . import tables
 from .operators import (concurrency, durations, graph, merge, models, quality, reports,
                         routes, sketches, stations, trends)
 from .plans import incremental, loader, run_log, upsert
+from .schema import fact_projection
 from .session import work_dir
 from .sources import archives as _arch
 from .sources import fact_table, staging, trip_csv
@@ -223,10 +224,11 @@ def _table_name(prefix):
 
 
 def _trip_table_from_history(spark, data_dir, name):
-    """A new catalog trip table holding the rows of ``ride_history``."""
+    """A new catalog trip table holding the rows of ``ride_history``, each in the day
+    partition of its ``started_at``."""
     table = _table_name(name)
-    fact_table.write_trip_table(spark, _history(spark, data_dir), table,
-                                work_dir(spark, name) + "/table")
+    rows = fact_projection(_history(spark, data_dir))
+    fact_table.write_trip_table(spark, rows, table, work_dir(spark, name) + "/table")
     return table
 
 

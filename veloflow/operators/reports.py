@@ -27,26 +27,31 @@ REPORT_VIEWS = (
 )
 
 
+def duration_by_weekday(trips: DataFrame) -> DataFrame:
+    """Unordered mean whole-minute duration per customer, vehicle and start weekday
+    (also usable on a stream)."""
+    return trips.groupBy(
+        F.col("member_casual").alias("CustomerType"),
+        F.col("rideable_type").alias("RideableType"),
+        weekday_name("started_at").alias("DayOfWeek"),
+    ).agg(round_half_away(F.avg(trip_minutes()), 2).alias("TripDurationMins"))
+
+
 def avg_trip_duration_dow(trips: DataFrame) -> DataFrame:
     """Mean whole-minute duration per customer type, vehicle type and start weekday."""
-    return (
-        trips.groupBy(
-            F.col("member_casual").alias("CustomerType"),
-            F.col("rideable_type").alias("RideableType"),
-            weekday_name("started_at").alias("DayOfWeek"),
-        )
-        .agg(round_half_away(F.avg(trip_minutes()), 2).alias("TripDurationMins"))
-        .orderBy("CustomerType", "RideableType", "DayOfWeek")
-    )
+    return duration_by_weekday(trips).orderBy("CustomerType", "RideableType", "DayOfWeek")
+
+
+def station_week_counts(trips: DataFrame, station_col: str = "start_station_name") -> DataFrame:
+    """Unordered trips per station name and start week (also usable on a stream)."""
+    return (trips.groupBy(F.col(station_col).alias("Station"), week_start("started_at").alias("WEEK"))
+            .agg(F.count(F.lit(1)).alias("TripsCount")))
 
 
 def _station_weekly(trips: DataFrame, station_col: str) -> DataFrame:
-    return (
-        trips.groupBy(F.col(station_col).alias("Station"), week_start("started_at").alias("WEEK"))
-        .agg(F.count(F.lit(1)).alias("TripsCount"))
-        .orderBy(F.col("WEEK").asc_nulls_first(), F.col("TripsCount").desc(),
-                 F.col("Station").asc_nulls_first())
-    )
+    return station_week_counts(trips, station_col).orderBy(
+        F.col("WEEK").asc_nulls_first(), F.col("TripsCount").desc(),
+        F.col("Station").asc_nulls_first())
 
 
 def top_start_stations_weekly(trips: DataFrame) -> DataFrame:
@@ -59,17 +64,18 @@ def top_end_stations_weekly(trips: DataFrame) -> DataFrame:
     return _station_weekly(trips, "end_station_name")
 
 
+def daily_counts(trips: DataFrame) -> DataFrame:
+    """Unordered trips per customer, vehicle and start day (also usable on a stream)."""
+    return trips.groupBy(
+        F.col("member_casual").alias("CustomerType"),
+        F.col("rideable_type").alias("RideableType"),
+        day_start("started_at").alias("Day"),
+    ).agg(F.count(F.lit(1)).alias("TripsCount"))
+
+
 def trips_per_customer_bike_daily(trips: DataFrame) -> DataFrame:
     """Trips per start day, customer type and vehicle type."""
-    return (
-        trips.groupBy(
-            F.col("member_casual").alias("CustomerType"),
-            F.col("rideable_type").alias("RideableType"),
-            day_start("started_at").alias("Day"),
-        )
-        .agg(F.count(F.lit(1)).alias("TripsCount"))
-        .orderBy("Day", "CustomerType", "RideableType")
-    )
+    return daily_counts(trips).orderBy("Day", "CustomerType", "RideableType")
 
 
 # Spark SQL bodies of the published views over a trip table; ``{table}`` is the

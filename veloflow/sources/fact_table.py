@@ -120,3 +120,19 @@ def compact_partitions(spark: SparkSession, table: str, target_root: str,
                   f"SET LOCATION '{new_root}/{_partition_spec(d)}'")
     spark.catalog.refreshTable(table)
     return days
+
+
+_COLS = ", ".join(FACT_COLUMNS[:-1])
+
+# Reference SQL (DuckDB): the trip table as written from ``ride_history``.
+WRITTEN_TRIP_TABLE_SQL = f"SELECT {_COLS}, CAST(started_at AS DATE) AS started_date FROM ride_history"
+
+# Reference SQL (DuckDB): rows of June 2023 started at station '00417'.
+TRIPS_WINDOW_SQL = f"""
+SELECT {_COLS}, CAST(started_at AS DATE) AS started_date FROM ride_history
+WHERE CAST(started_at AS DATE) BETWEEN DATE '2023-06-01' AND DATE '2023-06-30'
+  AND start_station_id = '00417'
+"""
+
+# Reference SQL (DuckDB): the table after compaction holds the same rows.
+COMPACTED_TRIP_TABLE_SQL = f"SELECT {_COLS}, started_date FROM ride_history"
