@@ -6,7 +6,9 @@
   partitioned on (day, start station id, end station id) and sorted within
   each task, so every file of a day holds one sorted, contiguous station range.
   A hot day is spread over several tasks instead of landing in one, and Parquet
-  min/max statistics on the station ids skip files for station filters.
+  min/max statistics on the station ids skip files for station filters.  The
+  files are written under the table location and the new days registered
+  with one ``RECOVER PARTITIONS``.
 * ``scan_trips`` filters on the partition column, so only the requested days'
   folders are listed and read; the station filter is pushed to Parquet.
 * ``compact_partitions`` rewrites day partitions into fewer sorted files in a
@@ -39,18 +41,36 @@ def create_trip_table(spark: SparkSession, name: str, location: str) -> str:
     return name
 
 
+def write_tasks(spark: SparkSession) -> int:
+    """Writer tasks for a table write: the session's shuffle partition count.
+
+    The count is given explicitly so adaptive execution keeps it: left to
+    coalesce, a small append of many day partitions collapses into one task
+    that writes every day's file in turn.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def clustered(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Rows in table order, range partitioned and sorted by day then station ids."""
     keys = [PARTITION_COLUMN, *CLUSTER_COLUMNS]
     ordered = rows.select(*FACT_COLUMNS)
-    ranged = (ordered.repartitionByRange(partitions, *keys) if partitions
-              else ordered.repartitionByRange(*keys))
-    return ranged.sortWithinPartitions(*keys)
+    n = partitions or write_tasks(rows.sparkSession)
+    return ordered.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
 
 def append_trips(rows: DataFrame, table: str, partitions: int | None = None) -> None:
-    """Append trip rows (13 columns and ``started_date``) to the trip table."""
-    clustered(rows, partitions).write.insertInto(table)
+    """Append trip rows (13 columns and ``started_date``) to the trip table.
+
+    The files are written under the table's location, one folder per day, and
+    the days are then registered in the catalog in one step; this avoids a
+    catalog update per written partition.
+    """
+    spark = rows.sparkSession
+    (clustered(rows, partitions).write.mode("append").partitionBy(PARTITION_COLUMN)
+     .parquet(table_location(spark, table)))
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
 
 
 def write_trip_table(spark: SparkSession, rows: DataFrame, name: str, location: str,
