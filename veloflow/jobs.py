@@ -237,16 +237,6 @@ def write_fact_table(spark, data_dir):
     return spark.table(table)
 
 
-def compact_fact_partitions(spark, data_dir):
-    table = _table_name("trips")
-    root = work_dir(spark, "compact")
-    fact_table.create_trip_table(spark, table, root + "/table")
-    # The table as incremental appends leave it: several small files per day.
-    _history(spark, data_dir).repartition(4).write.insertInto(table)
-    fact_table.compact_partitions(spark, table, root + "/compacted")
-    return spark.table(table)
-
-
 def scan_trips_window(spark, data_dir, start_day="2023-06-01", end_day="2023-06-30",
                       station_id="00417"):
     table = _trip_table_from_history(spark, data_dir, "trips")

@@ -153,6 +153,3 @@ SELECT {_COLS}, CAST(started_at AS DATE) AS started_date FROM ride_history
 WHERE CAST(started_at AS DATE) BETWEEN DATE '2023-06-01' AND DATE '2023-06-30'
   AND start_station_id = '00417'
 """
-
-# Reference SQL (DuckDB): the table after compaction holds the same rows.
-COMPACTED_TRIP_TABLE_SQL = f"SELECT {_COLS}, started_date FROM ride_history"
