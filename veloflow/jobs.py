@@ -172,7 +172,7 @@ def load_reconciliation(spark, data_dir):
 
 def _land_all(spark, data_dir, name):
     root = work_dir(spark, name)
-    manifest = _arch.land_archives(tables.trip_archives(spark, data_dir), root).checkpoint()
+    manifest = _arch.land_archives(tables.trip_archives(spark, data_dir), root)
     return root, manifest
 
 

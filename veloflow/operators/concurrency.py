@@ -13,8 +13,9 @@ The running sum is computed without putting a whole day in one task:
    running sum and the bucket's best prefix (value and earliest instant);
 3. per day, a window over the day's buckets (at most 1440) adds the net of the
    earlier buckets;
-4. carry-in per day is a running sum over the per-day net of starts and ends, a
-   table with one row per calendar day.
+4. carry-in per day is a running sum over the per-day net of starts and ends:
+   a window per year over its days, plus the totals of earlier years (one row
+   per year).
 """
 
 from __future__ import annotations
@@ -38,12 +39,19 @@ def peak_concurrent_rides(trips: DataFrame) -> DataFrame:
     per_instant = events.groupBy("day", "t").agg(
         F.sum("delta").alias("net"), F.max((F.col("delta") > 0).cast("int")).alias("has_start"))
 
-    # Carry-in at each day's midnight: net of all earlier days.
+    # Carry-in at each day's midnight: net of all earlier days, as a prefix sum
+    # within each year plus the totals of the earlier years.
     per_day = per_instant.groupBy("day").agg(
         F.sum("net").alias("day_net"), F.max("has_start").alias("day_has_start"))
-    all_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_day.select("day", "day_has_start",
-                           F.coalesce(F.sum("day_net").over(all_days), F.lit(0)).alias("carry"))
+    in_year = Window.partitionBy(F.year("day")).orderBy("day").rowsBetween(
+        Window.unboundedPreceding, -1)
+    per_day = per_day.withColumn("within", F.coalesce(F.sum("day_net").over(in_year), F.lit(0)))
+    years = per_day.groupBy(F.year("day").alias("y")).agg(F.sum("day_net").alias("year_net"))
+    # One row per calendar year: a window over all of them is tiny.
+    years = years.withColumn("before", F.coalesce(F.sum("year_net").over(
+        Window.orderBy("y").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    carry = (per_day.join(years, F.year("day") == F.col("y"))
+             .select("day", "day_has_start", (F.col("within") + F.col("before")).alias("carry")))
 
     bucket = F.date_trunc("minute", F.col("t"))
     in_bucket = Window.partitionBy("day", "b").orderBy("t").rowsBetween(
