@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from . import tables
-from .operators import (concurrency, durations, graph, merge, models, quality, reports,
-                        routes, sketches, stations, trends)
+from .operators import (attributes, concurrency, durations, graph, merge, models, quality,
+                        reports, routes, sketches, stations, trends)
 from .plans import incremental, loader, run_log, upsert
 from .schema import fact_projection
 from .session import work_dir
@@ -389,3 +389,31 @@ def station_demand_forecast(spark, data_dir):
 
 def anomalous_trips(spark, data_dir):
     return models.anomalous_trips(_history(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Per-trip attributes
+# ---------------------------------------------------------------------------
+
+def trip_projection(spark, data_dir):
+    return attributes.trip_projection(_history(spark, data_dir))
+
+
+def weekday_name(spark, data_dir):
+    return attributes.weekday_names(_history(spark, data_dir))
+
+
+def trip_minutes(spark, data_dir):
+    return attributes.trip_minutes_of(_history(spark, data_dir))
+
+
+def week_start(spark, data_dir):
+    return attributes.week_starts(_history(spark, data_dir))
+
+
+def day_start(spark, data_dir):
+    return attributes.day_starts(_history(spark, data_dir))
+
+
+def round_half_away(spark, data_dir):
+    return attributes.rounded_mean_minutes(_history(spark, data_dir))

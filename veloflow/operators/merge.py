@@ -83,14 +83,19 @@ def first_delivery(staged: DataFrame, table: DataFrame | None = None,
 
 
 def load_reconciliation(rides: DataFrame, history: DataFrame) -> DataFrame:
-    """Per staged file: rows, distinct rows, inserted, skipped as known, NULL ids inserted."""
-    raw = rides.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
-    dist = (distinct_rows_per_file(rides).groupBy("source_file")
-            .agg(F.count(F.lit(1)).alias("distinct_rows")))
-    ins = (first_delivery(rides, history).groupBy("source_file")
+    """Per staged file: rows, distinct rows, inserted, skipped as known, NULL ids inserted.
+
+    One whole-row count per file gives both the raw and the distinct row
+    counts and feeds the first-delivery rule; its shuffle is planned once and
+    reused by both branches.
+    """
+    counted = rides.groupBy(*TRIP_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("_n"))
+    per_file = counted.groupBy("source_file").agg(
+        F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    ins = (first_delivery(counted.drop("_n"), history).groupBy("source_file")
            .agg(F.count(F.lit(1)).alias("inserted"),
                 F.count(F.when(F.col("ride_id").isNull(), 1)).alias("null_id_inserted")))
-    out = raw.join(dist, "source_file").join(ins, "source_file", "left")
+    out = per_file.join(ins, "source_file", "left")
     inserted = F.coalesce(F.col("inserted"), F.lit(0)).cast("bigint")
     return out.select("source_file", "rows", "distinct_rows", inserted.alias("inserted"),
                       (F.col("distinct_rows") - inserted).alias("skipped_existing"),
