@@ -75,7 +75,7 @@ def test_upsert_rewrites_only_touched_days(spark):
     want = _bag(merge.upsert_latest(rows, staged))
     files_before = {r.started_date: r.files for r in
                     fact_table.partition_file_counts(spark, table).collect()}
-    touched = upsert.upsert_latest_rides(spark, table, staged)
+    touched = upsert.upsert_latest_rides(spark, table, staged, work_dir(spark, "test-upsert"))
     assert _bag(spark.table(table)) == want
     assert set(touched) <= {dt.date(2024, 1, 2), dt.date(2024, 1, 5)}
     files_after = {r.started_date: r.files for r in
@@ -89,11 +89,11 @@ def test_incremental_report_equals_full_report(spark):
     staged = (rows.drop("started_date").withColumn(
         "source_file", F.when(F.col("ride_id") < "R2", "202401-a.csv").otherwise("202401-b.csv")))
     staged = staged.fillna({"source_file": "202401-c.csv"})
-    report = root + "/report"
-    incremental.create_report(spark, table, report)
+    location = root + "/report"
+    report = incremental.create_report(spark, table, f"report_{uuid.uuid4().hex[:8]}", location)
     expected_rows = rows.where(F.col("ride_id") != "R3").select(*TRIP_COLUMNS).unionByName(
         merge.first_delivery(staged, spark.table(table)).select(*TRIP_COLUMNS))
     want = sorted(map(tuple, reports.daily_counts(expected_rows).collect()), key=repr)
-    got = incremental.merge_files_with_report(spark, table, report, staged)
+    got = incremental.merge_files_with_report(spark, table, report, location, staged)
     assert sorted(map(tuple, got.collect()), key=repr) == want
     assert sorted(map(tuple, reports.daily_counts(spark.table(table)).collect()), key=repr) == want

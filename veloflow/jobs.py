@@ -252,7 +252,7 @@ def merge_new_rides(spark, data_dir):
 
 def upsert_latest_rides(spark, data_dir):
     table = _trip_table_from_history(spark, data_dir, "trips")
-    upsert.upsert_latest_rides(spark, table, _rides(spark, data_dir))
+    upsert.upsert_latest_rides(spark, table, _rides(spark, data_dir), work_dir(spark, "upsert"))
     return spark.table(table)
 
 
@@ -310,9 +310,10 @@ def missing_months(spark, data_dir, first_month="2020-04", last_month="2026-11")
 
 def incremental_daily_report(spark, data_dir):
     table = _trip_table_from_history(spark, data_dir, "trips")
-    report = work_dir(spark, "daily-report")
-    incremental.create_report(spark, table, report)
-    return incremental.merge_files_with_report(spark, table, report, _rides(spark, data_dir))
+    location = work_dir(spark, "daily-report")
+    report = incremental.create_report(spark, table, _table_name("daily_report"), location)
+    return incremental.merge_files_with_report(spark, table, report, location,
+                                               _rides(spark, data_dir))
 
 
 def peak_concurrent_rides(spark, data_dir):

@@ -1,13 +1,13 @@
 """A stored daily report kept current while staged files merge into the trip table.
 
-The report (trips per customer type, vehicle type and day) is stored as
-Parquet partitioned by month.  Staged files are applied one at a time in file
-name order: the file's new rows are appended to the trip table, counted per
+The report (trips per customer type, vehicle type and day) is a catalog table
+partitioned by month.  Staged files are applied one at a time in file name
+order: the file's new rows are appended to the trip table, counted per
 (customer, vehicle, day), and only the report partitions holding those groups
 are rewritten with the old counts plus the new ones.  Reads of the report are
-pruned to the touched partitions by a partition filter, and the rewritten
-partitions are computed and saved under the checkpoint folder before the
-overwrite, so the report is never read while it is replaced.
+pruned to the touched partitions by a partition filter; rewritten partitions
+go to a new folder and are switched in the catalog (``replace_partitions``),
+so nothing is deleted and the report is never read while it is written.
 
 Which rows each file inserts is decided up front in one pass with the
 first-delivery rule (see ``operators.merge``), which gives exactly the rows
@@ -20,10 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import storage
 from ..operators.merge import first_delivery
 from ..operators.reports import trips_per_customer_bike_daily
 from ..schema import FACT_COLUMNS, TRIP_COLUMNS, started_date
-from ..sources.fact_table import append_trips
+from ..sources.fact_table import append_trips, replace_partitions
 
 KEYS = ["CustomerType", "RideableType", "Day"]
 PART = "report_month"
@@ -33,28 +34,32 @@ def _stored(counts: DataFrame) -> DataFrame:
     return counts.select(*KEYS, "TripsCount", F.date_format("Day", "yyyy-MM").alias(PART))
 
 
-def create_report(spark: SparkSession, table: str, location: str) -> None:
-    """Store the daily report of the whole trip table at ``location``."""
+def create_report(spark: SparkSession, table: str, report: str, location: str) -> str:
+    """Create the report table ``report`` at ``location`` over the whole trip table."""
+    storage.make_dirs(location)
+    spark.sql(f"CREATE TABLE {report} (CustomerType string, RideableType string, "
+              f"Day timestamp_ntz, TripsCount bigint, {PART} string) USING parquet "
+              f"PARTITIONED BY ({PART}) LOCATION '{location}/base'")
     counts = trips_per_customer_bike_daily(spark.table(table))
-    _stored(counts).write.partitionBy(PART).parquet(location)
+    replace_partitions(spark, report, _stored(counts), PART, location)
+    return report
 
 
-def read_report(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(location).select(*KEYS, "TripsCount")
+def read_report(spark: SparkSession, report: str) -> DataFrame:
+    return spark.table(report).select(*KEYS, "TripsCount")
 
 
-def update_report(spark: SparkSession, location: str, inserted: DataFrame) -> int:
-    """Add the counts of newly inserted trips to the stored report, rewriting only the
+def update_report(spark: SparkSession, report: str, location: str, inserted: DataFrame) -> int:
+    """Add the counts of newly inserted trips to the report, rewriting only the
     partitions of the groups they touch.  Returns the number of groups touched."""
     delta = _stored(trips_per_customer_bike_daily(inserted)).checkpoint()
     months = [r[0] for r in delta.select(PART).distinct().collect()]
     if not months:
         return 0
-    current = spark.read.parquet(location)
     in_touched = F.col(PART).isin([m for m in months if m is not None])
     if None in months:
         in_touched = in_touched | F.col(PART).isNull()
-    old = current.where(in_touched)
+    old = spark.table(report).where(in_touched)
     new = delta.select(*[F.col(k).alias(f"_new_{k}") for k in KEYS],
                        F.col("TripsCount").alias("_new"))
     cond = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in KEYS]
@@ -64,28 +69,22 @@ def update_report(spark: SparkSession, location: str, inserted: DataFrame) -> in
                 (F.coalesce(F.col("TripsCount"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0)))
                 .cast("bigint").alias("TripsCount"))
     )
-    rewritten = _stored(merged).checkpoint()
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rewritten.write.mode("overwrite").partitionBy(PART).parquet(location)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    replace_partitions(spark, report, _stored(merged), PART, location)
     return delta.count()
 
 
-def merge_files_with_report(spark: SparkSession, table: str, report_location: str,
+def merge_files_with_report(spark: SparkSession, table: str, report: str, location: str,
                             staged: DataFrame, file_col: str = "source_file") -> DataFrame:
     """Apply staged files in file-name order to ``table``, appending each file's new
-    rows and updating the stored report after each file.  Returns the report."""
+    rows and updating the report table after each file.  Returns the report."""
     inserted = first_delivery(staged, spark.table(table), file_col).select(
         *TRIP_COLUMNS, started_date().alias("started_date"), file_col).checkpoint()
     files = sorted(r[0] for r in staged.select(file_col).distinct().collect())
     for f in files:
         rows = inserted.where(F.col(file_col) == f).select(*FACT_COLUMNS)
         append_trips(rows, table)
-        update_report(spark, report_location, rows)
-    return read_report(spark, report_location)
+        update_report(spark, report, location, rows)
+    return read_report(spark, report)
 
 
 _COLS = ", ".join(TRIP_COLUMNS)

@@ -1,10 +1,11 @@
 """Upsert of staged files into the trip table: each ride id's latest delivered
 version replaces its earlier rows.
 
-Only day partitions that gain or lose rows are rewritten, with dynamic
-partition overwrite; the new content of those days is computed and saved
-under the checkpoint folder first, so the table is not read while it is
-overwritten.  A day that loses all its rows is dropped from the catalog.
+Only day partitions that gain or lose rows are rewritten.  Their complete new
+content is written to a new folder and each such day is switched to it in the
+catalog (``replace_partitions``); days left without rows are dropped from the
+catalog.  No file is deleted, and the table is never read while it is being
+written.
 """
 
 from __future__ import annotations
@@ -13,14 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.merge import distinct_rows_per_file
-from ..operators.sizing import bounded_broadcast
 from ..schema import FACT_COLUMNS, PARTITION_COLUMN, TRIP_COLUMNS, started_date
-from ..sources.fact_table import clustered
+from ..sources.fact_table import clustered, replace_partitions
 
-DAY_LIMIT = 1_000_000
 
-
-def upsert_latest_rides(spark: SparkSession, table: str, rides: DataFrame) -> list:
+def upsert_latest_rides(spark: SparkSession, table: str, rides: DataFrame,
+                        target_root: str) -> list:
     """Apply ``rides`` to ``table``; returns the days rewritten."""
     current = spark.table(table)
     rows = distinct_rows_per_file(rides)
@@ -33,25 +32,20 @@ def upsert_latest_rides(spark: SparkSession, table: str, rides: DataFrame) -> li
         .select(*TRIP_COLUMNS, started_date().alias(PARTITION_COLUMN))
     )
     replaced = current.join(latest.select("ride_id"), "ride_id", "left_semi")
-    touched = (added.select(PARTITION_COLUMN).unionByName(replaced.select(PARTITION_COLUMN))
-               .distinct().checkpoint())
-    touched_b = bounded_broadcast(touched, DAY_LIMIT)
-    kept = (current.join(touched_b, current[PARTITION_COLUMN].eqNullSafe(touched_b[PARTITION_COLUMN]),
-                         "left_semi")
-            .join(latest.select("ride_id"), "ride_id", "left_anti"))
-    new_days = kept.select(*FACT_COLUMNS).unionByName(added).checkpoint()
-    with_rows = new_days.select(PARTITION_COLUMN).distinct()
-    emptied = [r[PARTITION_COLUMN] for r in
-               touched.join(with_rows, touched[PARTITION_COLUMN].eqNullSafe(
-                   with_rows[PARTITION_COLUMN]), "left_anti").collect()]
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        clustered(new_days).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    for d in emptied:
-        if d is not None:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PARTITION_COLUMN} = DATE'{d}')")
+    touched = [r[0] for r in added.select(PARTITION_COLUMN).unionByName(
+        replaced.select(PARTITION_COLUMN)).distinct().collect()]
+    if not touched:
+        return []
+    day = F.col(PARTITION_COLUMN)
+    known = [d for d in touched if d is not None]
+    in_touched = day.isin(known) if known else F.lit(False)
+    if None in touched:
+        in_touched = in_touched | day.isNull()
+    kept = current.where(in_touched).join(latest.select("ride_id"), "ride_id", "left_anti")
+    new_days = kept.select(*FACT_COLUMNS).unionByName(added)
+    written = replace_partitions(spark, table, clustered(new_days), PARTITION_COLUMN, target_root)
+    for d in set(touched) - set(written):
+        spec = "NULL" if d is None else f"DATE'{d}'"
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PARTITION_COLUMN} = {spec})")
     spark.catalog.refreshTable(table)
-    return [r[PARTITION_COLUMN] for r in touched.collect()]
+    return touched

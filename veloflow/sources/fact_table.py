@@ -13,13 +13,15 @@
   folders are listed and read; the station filter is pushed to Parquet.
 * ``compact_partitions`` rewrites day partitions into fewer sorted files in a
   new folder and then points each day at it with one catalog update, so a
-  reader sees either the old or the new files of a day, never both.
+  reader sees either the old or the new files of a day, never both
+  (``replace_partitions``, also used to upsert).  Nothing is deleted.
 
 One writer at a time: Parquet appends are not transactional.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,40 +110,70 @@ def partition_file_counts(spark: SparkSession, table: str) -> DataFrame:
             .groupBy(PARTITION_COLUMN).agg(F.countDistinct("f").alias("files")))
 
 
-def _partition_spec(day) -> str:
-    return f"{PARTITION_COLUMN}={day}"
+def _spec(column: str, value) -> str:
+    if value is None:
+        return f"{column} = NULL"
+    if isinstance(value, (dt.date, dt.datetime)):
+        return f"{column} = DATE'{value}'"
+    return f"{column} = '{value}'"
+
+
+def _folder(column: str, value) -> str:
+    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
+def existing_partitions(spark: SparkSession, table: str) -> set[str]:
+    """Partition folder names (``col=value``) registered for a table."""
+    return {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+
+def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, column: str,
+                       target_root: str) -> list:
+    """Replace whole partitions of ``table`` with ``rows`` without deleting anything.
+
+    ``rows`` hold the complete new content of every partition they touch.  They
+    are written under a new folder below ``target_root``; each touched
+    partition is then pointed at its new folder (or added), one catalog update
+    per partition, so a reader sees either the old or the new files of a
+    partition, never both.  Old files stay in place for readers still using
+    them; partitions not in ``rows`` are untouched.  Returns the values replaced.
+    """
+    new_root = f"{target_root.rstrip('/')}/{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").partitionBy(column).parquet(new_root)
+    values = [r[0] for r in spark.read.parquet(new_root).select(column).distinct().collect()]
+    registered = existing_partitions(spark, table)
+    for v in values:
+        spec, folder = _spec(column, v), _folder(column, v)
+        location = f"{new_root}/{folder}"
+        if folder in registered:
+            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{location}'")
+        else:
+            spark.sql(f"ALTER TABLE {table} ADD PARTITION ({spec}) LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+    return values
 
 
 def compact_partitions(spark: SparkSession, table: str, target_root: str,
                        min_files: int = 2, partitions: int | None = None) -> list:
     """Rewrite day partitions holding ``min_files`` files or more into fewer,
-    station-sorted files and switch each such day to its new folder.
-
-    The new files go to ``<target_root>/<random>/started_date=.../``; each day's
-    location is then switched with ``ALTER TABLE ... PARTITION ... SET
-    LOCATION``.  Old files are left in place for readers still using them.
-    The NULL day cannot be named in a partition spec and keeps its files.
-    Returns the days rewritten.
-    """
+    station-sorted files, switching each such day to its new folder (see
+    ``replace_partitions``).  Returns the days rewritten."""
     counts = partition_file_counts(spark, table).where(F.col("files") >= min_files)
     days = [r[PARTITION_COLUMN] for r in counts.select(PARTITION_COLUMN).collect()]
     if not days:
         return []
-    days = [d for d in days if d is not None]
-    if not days:
-        return []
-    chosen = spark.createDataFrame([(d,) for d in days], f"{PARTITION_COLUMN} date")
-    rows = spark.table(table).join(F.broadcast(chosen), PARTITION_COLUMN, "left_semi")
-    new_root = f"{target_root.rstrip('/')}/{uuid.uuid4().hex}"
-    (clustered(rows, partitions).write.mode("errorifexists")
-     .partitionBy(PARTITION_COLUMN).parquet(new_root))
-    for d in days:
-        spark.sql(f"ALTER TABLE {table} PARTITION ({PARTITION_COLUMN} = DATE'{d}') "
-                  f"SET LOCATION '{new_root}/{_partition_spec(d)}'")
-    spark.catalog.refreshTable(table)
+    rows = spark.table(table).where(_day_filter(days))
+    replace_partitions(spark, table, clustered(rows, partitions), PARTITION_COLUMN, target_root)
     return days
 
 
+def _day_filter(days: list):
+    day = F.col(PARTITION_COLUMN)
+    known = [d for d in days if d is not None]
+    cond = day.isin(known) if known else F.lit(False)
+    return cond | day.isNull() if None in days else cond
+
+
 _COLS = ", ".join(FACT_COLUMNS[:-1])
 
 # Reference SQL (DuckDB): the trip table as written from ``ride_history``.
