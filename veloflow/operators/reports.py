@@ -134,7 +134,7 @@ def publish_report_views(spark: SparkSession, table: str, database: str | None =
     return out
 
 
-# Reference SQL (DuckDB) of each report over the ``ride_history`` table.
+# Expected result as DuckDB SQL of each report over the ``ride_history`` table.
 # Durations use DuckDB's whole-minute difference; the two-decimal mean is
 # rounded half away from zero with integer arithmetic on sum and count.
 AVG_TRIP_DURATION_DOW_SQL = """

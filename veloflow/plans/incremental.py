@@ -89,7 +89,7 @@ def merge_files_with_report(spark: SparkSession, table: str, report: str, locati
 
 _COLS = ", ".join(TRIP_COLUMNS)
 
-# Reference SQL (DuckDB): the daily report over the table plus the rows the
+# Expected result as DuckDB SQL: the daily report over the table plus the rows the
 # file-by-file insert-only merge of ``rides`` inserts.
 INCREMENTAL_DAILY_REPORT_SQL = f"""
 WITH d AS (SELECT DISTINCT {_COLS}, source_file FROM rides),

@@ -176,10 +176,10 @@ def _day_filter(days: list):
 
 _COLS = ", ".join(FACT_COLUMNS[:-1])
 
-# Reference SQL (DuckDB): the trip table as written from ``ride_history``.
+# Expected result as DuckDB SQL: the trip table as written from ``ride_history``.
 WRITTEN_TRIP_TABLE_SQL = f"SELECT {_COLS}, CAST(started_at AS DATE) AS started_date FROM ride_history"
 
-# Reference SQL (DuckDB): rows of June 2023 started at station '00417'.
+# Expected result as DuckDB SQL: rows of June 2023 started at station '00417'.
 TRIPS_WINDOW_SQL = f"""
 SELECT {_COLS}, CAST(started_at AS DATE) AS started_date FROM ride_history
 WHERE CAST(started_at AS DATE) BETWEEN DATE '2023-06-01' AND DATE '2023-06-30'
