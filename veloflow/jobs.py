@@ -114,6 +114,10 @@ def station_daily_flow(spark, data_dir):
     return stations.station_daily_flow(_history(spark, data_dir))
 
 
+def station_balance_daily(spark, data_dir):
+    return stations.station_balance_daily(_history(spark, data_dir))
+
+
 def vehicle_mix_by_station(spark, data_dir):
     return stations.vehicle_mix_by_station(_history(spark, data_dir))
 
