@@ -8,6 +8,7 @@ that write tables work in a new folder under the session's checkpoint folder.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from .sources import archives as _arch
 from .sources import fact_table, staging, trip_csv
 
 
+_log = logging.getLogger("veloflow")
+
+
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.ride_history(spark, data_dir)
 
@@ -195,8 +199,14 @@ def landing_stage(spark, data_dir):
 
 
 def csv_typed_scan(spark, data_dir):
+    """Typed records of the accepted files; rejected files and their first problem are
+    written to ``<work folder>/rejected`` and logged."""
     root, manifest = _land_all(spark, data_dir, "csv-scan")
-    accepted, _ = trip_csv.typed_scan(spark, _landed_paths(root, manifest))
+    accepted, rejected = trip_csv.typed_scan(spark, _landed_paths(root, manifest))
+    rejected.write.parquet(f"{root}/rejected")
+    for r in spark.read.parquet(f"{root}/rejected").collect():
+        _log.warning("rejected %s: %s bad record(s), first %s", r.member, r.bad_records,
+                     r.first_problem.asDict())
     return accepted
 
 
