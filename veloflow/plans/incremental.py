@@ -51,7 +51,7 @@ def read_report(spark: SparkSession, report: str) -> DataFrame:
 
 def update_report(spark: SparkSession, report: str, location: str, inserted: DataFrame) -> int:
     """Add the counts of newly inserted trips to the report, rewriting only the
-    partitions of the groups they touch.  Returns the number of groups touched."""
+    partitions of the groups they touch.  Returns the number of partitions rewritten."""
     delta = _stored(trips_per_customer_bike_daily(inserted)).checkpoint()
     months = [r[0] for r in delta.select(PART).distinct().collect()]
     if not months:
@@ -69,8 +69,8 @@ def update_report(spark: SparkSession, report: str, location: str, inserted: Dat
                 (F.coalesce(F.col("TripsCount"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0)))
                 .cast("bigint").alias("TripsCount"))
     )
-    replace_partitions(spark, report, _stored(merged), PART, location)
-    return delta.count()
+    replace_partitions(spark, report, _stored(merged), PART, location, months)
+    return len(months)
 
 
 def merge_files_with_report(spark: SparkSession, table: str, report: str, location: str,

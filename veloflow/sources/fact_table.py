@@ -128,7 +128,7 @@ def existing_partitions(spark: SparkSession, table: str) -> set[str]:
 
 
 def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, column: str,
-                       target_root: str) -> list:
+                       target_root: str, values: list | None = None) -> list:
     """Replace whole partitions of ``table`` with ``rows`` without deleting anything.
 
     ``rows`` hold the complete new content of every partition they touch.  They
@@ -136,11 +136,15 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, column:
     partition is then pointed at its new folder (or added), one catalog update
     per partition, so a reader sees either the old or the new files of a
     partition, never both.  Old files stay in place for readers still using
-    them; partitions not in ``rows`` are untouched.  Returns the values replaced.
+    them; partitions not in ``rows`` are untouched.  ``values``, when given, are
+    the partition values ``rows`` are known to hold (each must hold rows);
+    otherwise they are listed from the written folder.  Returns the values
+    replaced.
     """
     new_root = f"{target_root.rstrip('/')}/{uuid.uuid4().hex}"
     rows.write.mode("errorifexists").partitionBy(column).parquet(new_root)
-    values = [r[0] for r in spark.read.parquet(new_root).select(column).distinct().collect()]
+    if values is None:
+        values = [r[0] for r in spark.read.parquet(new_root).select(column).distinct().collect()]
     registered = existing_partitions(spark, table)
     for v in values:
         spec, folder = _spec(column, v), _folder(column, v)
@@ -163,7 +167,8 @@ def compact_partitions(spark: SparkSession, table: str, target_root: str,
     if not days:
         return []
     rows = spark.table(table).where(_day_filter(days))
-    replace_partitions(spark, table, clustered(rows, partitions), PARTITION_COLUMN, target_root)
+    replace_partitions(spark, table, clustered(rows, partitions), PARTITION_COLUMN, target_root,
+                       days)
     return days
 
 
