@@ -43,21 +43,31 @@ def create_trip_table(spark: SparkSession, name: str, location: str) -> str:
     return name
 
 
-def write_tasks(spark: SparkSession) -> int:
-    """Writer tasks for a table write: the session's shuffle partition count.
+# Rows per written file (about 100 MB of Parquet for trip rows) and the fewest
+# rows worth a writer task of their own.
+ROWS_PER_FILE = 1_000_000
+MIN_ROWS_PER_TASK = 1_000
+
+
+def write_tasks(rows: DataFrame) -> int:
+    """Writer tasks for appending ``rows``: enough for files of about
+    ``ROWS_PER_FILE`` rows, and small appends spread over the available cores
+    (but never below ``MIN_ROWS_PER_TASK`` rows per task).
 
     The count is given explicitly so adaptive execution keeps it: left to
     coalesce, a small append of many day partitions collapses into one task
     that writes every day's file in turn.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, -(-n // ROWS_PER_FILE), min(cores, n // MIN_ROWS_PER_TASK))
 
 
 def clustered(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Rows in table order, range partitioned and sorted by day then station ids."""
     keys = [PARTITION_COLUMN, *CLUSTER_COLUMNS]
     ordered = rows.select(*FACT_COLUMNS)
-    n = partitions or write_tasks(rows.sparkSession)
+    n = partitions or write_tasks(ordered)
     return ordered.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
 
