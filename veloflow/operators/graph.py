@@ -3,10 +3,12 @@
 Nodes are station ids; a trip from station a to station b is an edge a -> b.
 Trips are first aggregated into weighted edges, so each iteration below works
 on a table bounded by the number of station pairs, never by trip count.
-Iterations are DataFrame joins and aggregates; every iteration's result is
-saved with ``checkpoint()`` to the session's checkpoint folder, which cuts the
-lineage (a lost executor recomputes one step, not the whole loop).  The loop
-itself only reads back small scalars (changes, residual).
+Iterations are DataFrame joins and aggregates; results are saved with
+``checkpoint()`` to the session's checkpoint folder, which cuts the lineage (a
+lost executor recomputes a few steps, not the whole loop).  The loop itself
+only reads back small scalars (changes, residual).  The loops run with
+adaptive execution off: their tables are small and fixed in shape, and
+re-planning each of hundreds of tiny stages dominated the run time.
 """
 
 from __future__ import annotations
@@ -14,6 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import session_conf
+
+# Iterations work on tables bounded by the station graph; re-planning every
+# small stage adaptively costs more than it saves, so the loops run without it.
+LOOP_SETTINGS = {"spark.sql.adaptive.enabled": "false"}
+
 
 def station_edges(trips: DataFrame) -> DataFrame:
     """Directed weighted edges (src, dst, w): trips from src to dst, both ids non-NULL."""
@@ -38,7 +46,7 @@ def undirected(edges: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.sum("w").alias("w"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def _connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     """(node, component, size): component = least node id (code point order) reachable."""
     links = undirected(edges).select("src", "dst").checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
@@ -57,7 +65,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
         F.col("node").alias("station_id"), F.col("label").alias("component"), "size")
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+def _pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
              max_iter: int = 500, steps_per_check: int = 10) -> DataFrame:
     """(station_id, rank): the PageRank fixed point of the trip-weighted directed graph.
 
@@ -124,7 +132,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     return ranks.where(~F.col("sink")).select(F.col("node").alias("station_id"), "rank")
 
 
-def label_propagation(nodes: DataFrame, edges: DataFrame, max_iter: int = 20) -> DataFrame:
+def _label_propagation(nodes: DataFrame, edges: DataFrame, max_iter: int = 20) -> DataFrame:
     """(station_id, community, size) by weighted label propagation on the undirected graph.
 
     Every station starts in its own community and repeatedly adopts the label
@@ -156,3 +164,24 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, max_iter: int = 20) ->
     size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(size, "label").select(
         F.col("node").alias("station_id"), F.col("label").alias("community"), "size")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+    """(node, component, size): component = least node id (code point order) reachable."""
+    with session_conf(nodes.sparkSession, LOOP_SETTINGS):
+        return _connected_components(nodes, edges, max_iter).checkpoint()
+
+
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+             max_iter: int = 500, steps_per_check: int = 10) -> DataFrame:
+    """(station_id, rank): the PageRank fixed point of the trip-weighted directed graph
+    (see ``_pagerank``)."""
+    with session_conf(nodes.sparkSession, LOOP_SETTINGS):
+        return _pagerank(nodes, edges, damping, tol, max_iter, steps_per_check).checkpoint()
+
+
+def label_propagation(nodes: DataFrame, edges: DataFrame, max_iter: int = 20) -> DataFrame:
+    """(station_id, community, size) by weighted label propagation (see
+    ``_label_propagation``)."""
+    with session_conf(nodes.sparkSession, LOOP_SETTINGS):
+        return _label_propagation(nodes, edges, max_iter).checkpoint()
