@@ -7,8 +7,8 @@ Iterations are DataFrame joins and aggregates; results are saved with
 ``checkpoint()`` to the session's checkpoint folder, which cuts the lineage (a
 lost executor recomputes a few steps, not the whole loop).  The loop itself
 only reads back small scalars (changes, residual).  The loops run with
-adaptive execution off: their tables are small and fixed in shape, and
-re-planning each of hundreds of tiny stages dominated the run time.
+adaptive execution off and shuffle partitions sized to the edge count (see
+``_loop_settings``).
 """
 
 from __future__ import annotations
@@ -18,9 +18,25 @@ from pyspark.sql import functions as F
 
 from ..session import session_conf
 
-# Iterations work on tables bounded by the station graph; re-planning every
-# small stage adaptively costs more than it saves, so the loops run without it.
-LOOP_SETTINGS = {"spark.sql.adaptive.enabled": "false"}
+# Edges per shuffle partition inside the iteration loops.
+EDGES_PER_PARTITION = 200_000
+
+
+def _loop_settings(edges: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Saved edges and the settings the loops run with.
+
+    Iterations work on tables bounded by the station graph; re-planning each of
+    hundreds of small stages adaptively costs more than it saves, so the loops
+    run without adaptive execution and with shuffle partitions sized to the
+    edge count instead of the session default.
+    """
+    spark = edges.sparkSession
+    saved = edges.checkpoint()
+    n = saved.count()
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(1, min(default, -(-n // EDGES_PER_PARTITION)))
+    return saved, {"spark.sql.adaptive.enabled": "false",
+                   "spark.sql.shuffle.partitions": str(partitions)}
 
 
 def station_edges(trips: DataFrame) -> DataFrame:
@@ -168,7 +184,8 @@ def _label_propagation(nodes: DataFrame, edges: DataFrame, max_iter: int = 20) -
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     """(node, component, size): component = least node id (code point order) reachable."""
-    with session_conf(nodes.sparkSession, LOOP_SETTINGS):
+    edges, settings = _loop_settings(edges)
+    with session_conf(nodes.sparkSession, settings):
         return _connected_components(nodes, edges, max_iter).checkpoint()
 
 
@@ -176,12 +193,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
              max_iter: int = 500, steps_per_check: int = 10) -> DataFrame:
     """(station_id, rank): the PageRank fixed point of the trip-weighted directed graph
     (see ``_pagerank``)."""
-    with session_conf(nodes.sparkSession, LOOP_SETTINGS):
+    edges, settings = _loop_settings(edges)
+    with session_conf(nodes.sparkSession, settings):
         return _pagerank(nodes, edges, damping, tol, max_iter, steps_per_check).checkpoint()
 
 
 def label_propagation(nodes: DataFrame, edges: DataFrame, max_iter: int = 20) -> DataFrame:
     """(station_id, community, size) by weighted label propagation (see
     ``_label_propagation``)."""
-    with session_conf(nodes.sparkSession, LOOP_SETTINGS):
+    edges, settings = _loop_settings(edges)
+    with session_conf(nodes.sparkSession, settings):
         return _label_propagation(nodes, edges, max_iter).checkpoint()
