@@ -46,9 +46,10 @@ def month_of(ts: str | Column = "started_at") -> Column:
 
 
 def month_index(month: str | Column) -> Column:
-    """'YYYY-MM' text as a running month number (year * 12 + month - 1)."""
+    """'YYYY-MM' text as a running month number (year * 12 + month - 1); NULL when
+    the text is not a month."""
     m = _col(month)
-    return F.substring(m, 1, 4).cast("int") * 12 + F.substring(m, 6, 2).cast("int") - 1
+    return F.substring(m, 1, 4).try_cast("int") * 12 + F.substring(m, 6, 2).try_cast("int") - 1
 
 
 def months_between_months(earlier: str | Column, later: str | Column) -> Column:
