@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..schema import FACT_COLUMNS, TRIP_COLUMNS, started_date
+from ..schema import TRIP_COLUMNS, started_date
 from .sizing import bounded_broadcast
 
 # Most distinct batch ride ids that are shipped to every task to find which of
