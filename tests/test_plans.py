@@ -41,3 +41,12 @@ def test_reports_do_not_depend_on_session_zone(spark, sf_dir):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert results["UTC"] == results["America/Chicago"]
+
+
+def test_report_counts_sum_to_table_rows(spark, data_root):
+    import os
+    for folder in ("sf0.01", "odd"):
+        d = os.path.join(data_root, folder)
+        n = tables.ride_history(spark, d).count()
+        for job in REPORTS[1:]:
+            assert job(spark, d).agg({"TripsCount": "sum"}).first()[0] == n
