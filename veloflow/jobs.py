@@ -277,8 +277,10 @@ def publish_report_views(spark, data_dir):
 
 def ingest_month(spark, data_dir, run_date=_dt.date(2026, 12, 15)):
     table = _trip_table_from_history(spark, data_dir, "trips")
+    # The new table holds exactly the rows of ride_history, whose single file is
+    # cheaper to scan for known ids than the table's many day folders.
     return loader.ingest_month(spark, tables.trip_archives(spark, data_dir), run_date, table,
-                               work_dir(spark, "landing"))
+                               work_dir(spark, "landing"), known=_history(spark, data_dir))
 
 
 def backfill_months(spark, data_dir, first_run=_dt.date(2020, 5, 15),
