@@ -24,7 +24,7 @@ from .. import storage
 from ..operators.merge import first_delivery
 from ..operators.reports import trips_per_customer_bike_daily
 from ..schema import FACT_COLUMNS, TRIP_COLUMNS, started_date
-from ..sources.fact_table import append_trips, replace_partitions
+from ..sources.fact_table import append_trips, replace_partitions, write_tasks
 
 KEYS = ["CustomerType", "RideableType", "Day"]
 PART = "report_month"
@@ -80,9 +80,12 @@ def merge_files_with_report(spark: SparkSession, table: str, report: str, locati
     inserted = first_delivery(staged, spark.table(table), file_col).select(
         *TRIP_COLUMNS, started_date().alias("started_date"), file_col).checkpoint()
     files = sorted(r[0] for r in staged.select(file_col).distinct().collect())
+    sizes = {r[0]: r[1] for r in inserted.groupBy(file_col).count().collect()}
     for f in files:
         rows = inserted.where(F.col(file_col) == f).select(*FACT_COLUMNS)
-        append_trips(rows, table)
+        if not sizes.get(f):
+            continue
+        append_trips(rows, table, write_tasks(rows, sizes[f]))
         update_report(spark, report, location, rows)
     return read_report(spark, report)
 

@@ -49,16 +49,17 @@ ROWS_PER_FILE = 1_000_000
 MIN_ROWS_PER_TASK = 1_000
 
 
-def write_tasks(rows: DataFrame) -> int:
+def write_tasks(rows: DataFrame, n: int | None = None) -> int:
     """Writer tasks for appending ``rows``: enough for files of about
     ``ROWS_PER_FILE`` rows, and small appends spread over the available cores
     (but never below ``MIN_ROWS_PER_TASK`` rows per task).
 
     The count is given explicitly so adaptive execution keeps it: left to
     coalesce, a small append of many day partitions collapses into one task
-    that writes every day's file in turn.
+    that writes every day's file in turn.  ``n`` is the row count when the
+    caller knows it.
     """
-    n = rows.count()
+    n = rows.count() if n is None else n
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return max(1, -(-n // ROWS_PER_FILE), min(cores, n // MIN_ROWS_PER_TASK))
 
