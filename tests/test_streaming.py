@@ -104,3 +104,15 @@ def test_ingest_restart_loses_and_repeats_nothing(spark):
     assert got == sorted(map(tuple, want.collect()), key=repr)
     assert {r.ride_id for r in out.collect()} == {"A1", "A2", "B1", "B2", None}
     assert out.where("ride_id = 'A2'").first().ended_at == t(2024, 1, 7, 0, 5)
+
+
+def test_changelog_replay_writes_an_epoch_once(spark):
+    from veloflow.streaming.staged import changelog_writer, read_changelog
+    root = work_dir(spark, "test-changelog")
+    write = changelog_writer(root)
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+    write(first, 0)
+    write(first, 0)                      # a replayed epoch
+    write(spark.createDataFrame([("a", 5)], "k string, v long"), 1)
+    assert spark.read.parquet(f"{root}/epoch=0").count() == 2
+    assert sorted(map(tuple, read_changelog(spark, root, ["k"]).collect())) == [("a", 5), ("b", 2)]
