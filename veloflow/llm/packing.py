@@ -34,7 +34,7 @@ def _tokenize(definition, end_id: int) -> Callable:
         for batch in batches:
             for start in range(0, len(batch), 512):
                 texts = [pre_tokens.split(t or "") for t in batch.column(1).slice(start, 512).to_pylist()]
-                new = list(set().union(*texts) - known.keys())
+                new = [t for t in set().union(*texts) if t not in known]
                 for token, encoded in zip(new, pre_tokens.tokenizer.encode_batch_fast(
                         new, add_special_tokens=False)):
                     known[token] = np.array(encoded.ids, kind).tobytes()

@@ -79,7 +79,7 @@ def _count(definition) -> Callable:
             counts = []
             for start in range(0, len(batch), 512):
                 texts = [pre_tokens.split(t or "") for t in batch.column(1).slice(start, 512).to_pylist()]
-                new = list(set().union(*texts) - known.keys())
+                new = [t for t in set().union(*texts) if t not in known]
                 known.update(zip(new, merger.count([t.encode() for t in new]).tolist()))
                 counts += [sum(map(known.__getitem__, t)) for t in texts]
                 if len(known) > REMEMBERED:

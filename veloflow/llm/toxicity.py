@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -28,11 +29,11 @@ LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "
         "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e"}
 # Bits that a reading costs, besides the language model's: using a sign for a letter,
 # dropping a sign, and collapsing repeated letters.
-SUBSTITUTED, DROPPED, COLLAPSED = 1.0, 6.0, 1.0
+SUBSTITUTED, DROPPED, COLLAPSED = 1.0, 12.0, 1.0
 
 # Punctuation around words; before a word, signs that can stand for a letter stay.
 BEFORE = ".,;:?\"'«»“”„…–—¿¡*%&#-_=/\\<>[]{}~^`)"
-AFTER = BEFORE + "@$!|+(€"
+AFTER = BEFORE + "@!|+(€"
 REPEATED = re.compile(r"(.)\1\1")
 SPACED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 
@@ -45,12 +46,14 @@ CODE_OF_BYTE = np.array([b - 96 if 97 <= b <= 122 else b - 64 if 65 <= b <= 90
                          else 27 + b % 5 if b >= 128 else 0 for b in range(256)], dtype=np.int64)
 
 # A lexicon entry is a word, or a beginning of words of one of these lengths.
-STEMS = (4, 5, 6)
+STEMS = range(3, 9)
 # Labelled documents that the lexicon is learned from, at most.
 TRAINING_ROWS = 30_000
 # Entries count as if seen in this many more documents of average toxicity.
-SHRINKAGE = 4.0
+SHRINKAGE = 2.0
 LEAST_PRECISION = 0.55
+# Entries that may enter the lexicon by chance, on average.
+CHANCE = 0.1
 # Score of a text without any lexicon entry.
 NO_SIGN = 0.02
 
@@ -147,7 +150,7 @@ def _training_entries(bits) -> Callable:
         restorer, counts = Restorer(bits.value), (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
-                words = {restorer.word(t) for t in set(text.lower().split())} | set(restorer.spaced(text.lower()))
+                words = {restorer.word(t) for t in set(text.lower().split())}
                 counts[toxic].update({e for w in words for e in entries(w)})
         rows = [(e, counts[0][e], counts[1][e]) for e in counts[1]]
         rows += [(e, n, 0) for e, n in counts[0].items() if e not in counts[1]]
@@ -157,6 +160,28 @@ def _training_entries(bits) -> Callable:
     return run
 
 
+def _contexts(model) -> Callable:
+    """Rows (entry, word, hash of the words around it, toxic) for every place of a candidate entry."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, candidates = model.value
+        restorer = Restorer(bits)
+        for batch in batches:
+            found = set()
+            for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
+                tokens = ["", *text.lower().split(), ""]
+                own = {t: [e for e in entries(restorer.word(t)) if e in candidates] for t in set(tokens)}
+                for before, token, after in zip(tokens, tokens[1:], tokens[2:]):
+                    if own[token]:
+                        around = zlib.crc32(f"{before} {token} {after}".encode())
+                        word = restorer.word(token)
+                        found.update((entry, word, around, toxic) for entry in own[token])
+            entry, word, around, toxic = zip(*found) if found else ((), (), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(entry, pa.string()), pa.array(word, pa.string()), pa.array(around, pa.int64()),
+                 pa.array(toxic, pa.int32())], names=["entry", "word", "around", "toxic"])
+    return run
+
+
 def _least_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Adds two minhashes by which copies of a text are recognised."""
     shingler = Shingler(3)
@@ -185,18 +210,35 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, bits: np.ndarray, id_col:
     rows = (docs.where(F.col(text_col).isNotNull()).join(F.broadcast(chosen), id_col)
             .select(F.col(text_col).alias("text"), F.col("_toxic").alias("toxic"))
             .mapInArrow(_least_shingles, "text STRING, toxic INT, m1 LONG, m2 LONG"))
-    distinct = saved(rows.dropDuplicates(["m1"]).dropDuplicates(["m2"]), "training-texts")
+    distinct = saved(rows.dropDuplicates(["m1", "m2"]), "training-texts")
     total = {r["toxic"]: r["count"] for r in distinct.groupBy("toxic").count().collect()}
     toxic, clean = total.get(1, 0), total.get(0, 0)
     share = toxic / max(1, toxic + clean)
-    least = max(3, toxic // 200)
+    if not toxic:
+        return {}
+    entry_counts = saved(
+        distinct.select("text", "toxic")
+        .mapInArrow(_training_entries(spark.sparkContext.broadcast(bits)),
+                    "entry STRING, clean LONG, toxic LONG")
+        .groupBy("entry").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .where("clean + toxic >= 3"), "entry-counts")
+    # So many toxic documents that chance alone would hardly give one such entry.
+    least = max(3, round(math.log(CHANCE / max(1, entry_counts.count())) / math.log(min(share, 0.5))))
+    precision = (F.col("toxic") + share * SHRINKAGE) / (F.col("toxic") + F.col("clean") + SHRINKAGE)
+    frequent = (F.col("toxic") >= least) & (precision >= LEAST_PRECISION)
+    candidates = {r["entry"]: r["p"] for r in
+                  entry_counts.where(frequent).select("entry", precision.alias("p")).collect()}
+    # A passage that many documents share is one context, however often it occurs.  A word
+    # beginning must show in several words; most of one word's evidence says nothing of others.
     found = (distinct.select("text", "toxic")
-             .mapInArrow(_training_entries(spark.sparkContext.broadcast(bits)),
-                         "entry STRING, clean LONG, toxic LONG")
-             .groupBy("entry").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-             .withColumn("p", (F.col("toxic") + share * SHRINKAGE) / (F.col("toxic") + F.col("clean") + SHRINKAGE))
-             .where((F.col("toxic") >= least) & (F.col("p") >= LEAST_PRECISION)))
-    return {r["entry"]: r["p"] for r in found.collect()}
+             .mapInArrow(_contexts(spark.sparkContext.broadcast((bits, candidates))),
+                         "entry STRING, word STRING, around LONG, toxic INT")
+             .distinct().groupBy("entry", "word")
+             .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+             .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"),
+                                   F.max("toxic").alias("one_word"))
+             .where(frequent & (F.col("entry").endswith("$") | (2 * F.col("one_word") <= F.col("toxic")))).select("entry", precision.alias("p")))
+    return {r["entry"]: min(r["p"], candidates[r["entry"]]) for r in found.collect()}
 
 
 def _score(model) -> Callable:
@@ -212,9 +254,11 @@ def _score(model) -> Callable:
             for text in batch.column(1).to_pylist():
                 text = (text or "").lower()
                 tokens = text.split()
-                for token in set(tokens) - known.keys():
-                    known[token] = precision(restorer.word(token))
-                shares = [known[t] for t in set(tokens) if known[t]]
+                distinct = set(tokens)
+                for token in distinct:
+                    if token not in known:
+                        known[token] = precision(restorer.word(token))
+                shares = [known[t] for t in distinct if known[t]]
                 if sum(len(t) == 1 for t in tokens) > 3:
                     shares += [precision(w) for w in restorer.spaced(text)]
                 clean = math.prod(1 - p for p in shares)
