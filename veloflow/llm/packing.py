@@ -20,27 +20,18 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .shared import saved
-from .tokens import REMEMBERED, PreTokens, read_tokenizer
+from .tokens import TokenIds, read_tokenizer
 
 
 def _tokenize(definition, end_id: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pre_tokens = PreTokens(definition.value)
-        narrow = pre_tokens.tokenizer.get_vocab_size() <= 1 << 16
-        kind = np.dtype("<u2" if narrow else "<u4")
-        special = {text: np.array([i], kind).tobytes() for text, i in pre_tokens.special.items()}
-        end, known, total = np.array([end_id], kind).tobytes(), dict(special), 0
-        part = TaskContext.get().partitionId()
+        tokens = TokenIds(definition.value)
+        kind = np.dtype("<u2" if tokens.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        part, total = TaskContext.get().partitionId(), 0
         for batch in batches:
             for start in range(0, len(batch), 512):
-                texts = [pre_tokens.split(t or "") for t in batch.column(1).slice(start, 512).to_pylist()]
-                new = [t for t in set().union(*texts) if t not in known]
-                for token, encoded in zip(new, pre_tokens.tokenizer.encode_batch_fast(
-                        new, add_special_tokens=False)):
-                    known[token] = np.array(encoded.ids, kind).tobytes()
-                ids = [b"".join(map(known.__getitem__, t)) + end for t in texts]
-                if len(known) > REMEMBERED:
-                    known = dict(special)
+                texts = batch.column(1).slice(start, 512).to_pylist()
+                ids = [np.array([*tokens.encode(t or ""), end_id], kind).tobytes() for t in texts]
                 counts = [len(i) // kind.itemsize for i in ids]
                 starts = list(accumulate(counts, initial=total))
                 total = starts.pop()

@@ -15,22 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from .tokens import REMEMBERED, PreTokens, read_tokenizer
+from .tokens import REMEMBERED, PreTokens, byte_symbols, read_tokenizer
 
 NO_RANK = np.iinfo(np.int32).max
 
 
-def byte_symbols() -> list[str]:
-    """The character that stands for each byte in byte-level vocabularies.
-
-    Printable Latin-1 characters stand for themselves, the others for the
-    characters from U+0100 on.
-    """
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = iter(range(256, 512))
-    return [chr(b if b in shown else next(others)) for b in range(256)]
-
-
 class Merger:
     """The merge table of a byte-level BPE vocabulary."""
 

@@ -1,4 +1,4 @@
-"""Splitting texts into the pre-tokens of a byte-level BPE tokenizer file."""
+"""Pre-tokens and token ids of texts by a byte-level BPE tokenizer file."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import os
 import re
 
 import regex
+import tiktoken
 from tokenizers import Tokenizer
 
 from ..storage import filesystem
@@ -15,7 +16,7 @@ from ..storage import filesystem
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Pre-tokens a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 def read_tokenizer(path: str | None, name: str = "byte_bpe_50k.json") -> str:
@@ -25,6 +26,26 @@ def read_tokenizer(path: str | None, name: str = "byte_bpe_50k.json") -> str:
         return f.read().decode()
 
 
+def byte_symbols() -> list[str]:
+    """The character that stands for each byte in byte-level vocabularies.
+
+    Printable Latin-1 characters stand for themselves, the others for the
+    characters from U+0100 on.
+    """
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = iter(range(256, 512))
+    return [chr(b if b in shown else next(others)) for b in range(256)]
+
+
+def is_latin(text: str) -> bool:
+    """Whether all characters are Latin-1, whose classes no Unicode version changes."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class PreTokens:
     """Pre-tokens of texts exactly as the tokenizer cuts them, special tokens included."""
 
@@ -45,9 +66,26 @@ class PreTokens:
         return self._split(text)
 
     def _split(self, text: str) -> list[str]:
-        try:
-            text.encode("latin-1")
-        except UnicodeEncodeError:
-            # Character classes differ between Unicode versions, so the tokenizer's own hold.
-            return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-        return PRE_TOKEN.findall(text)
+        if is_latin(text):
+            return PRE_TOKEN.findall(text)
+        return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
+class TokenIds:
+    """Token ids of texts as the tokenizer gives them, without begin or end tokens.
+
+    Plain Latin-1 texts go through a faster encoder over the same vocabulary.
+    """
+
+    def __init__(self, definition: str):
+        pre_tokens = PreTokens(definition)
+        self.tokenizer, self.special = pre_tokens.tokenizer, pre_tokens.cut
+        byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+        ranks = {bytes(byte_of[c] for c in token): i
+                 for token, i in pre_tokens.definition["model"]["vocab"].items() if token not in pre_tokens.special}
+        self.fast = tiktoken.Encoding("plain", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        if is_latin(text) and not (self.special and self.special.search(text)):
+            return self.fast.encode_ordinary(text)
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
