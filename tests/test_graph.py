@@ -51,3 +51,11 @@ def test_communities_cover_every_station(spark):
     for r in rows:
         sizes[r.community] = sizes.get(r.community, 0) + 1
     assert all(r.size == sizes[r.community] for r in rows)
+
+
+def test_long_chain_is_one_component(spark):
+    links = [(f"{i:05d}", f"{i + 1:05d}") for i in range(2000)]
+    edges = spark.createDataFrame([(a, b, 1) for a, b in links], "src string, dst string, w long")
+    nodes = spark.createDataFrame([(f"{i:05d}",) for i in range(2001)] + [("alone",)], "node string")
+    sizes = {r.component: r["size"] for r in graph.connected_components(nodes, edges).collect()}
+    assert sizes == {"00000": 2001, "alone": 1}

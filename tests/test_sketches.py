@@ -51,7 +51,7 @@ def test_heavy_hitters_on_skewed_routes(spark):
         .repartition(7)
     n = len(rows)
     got = {(r.start_station_id, r.end_station_id): r.est_trips
-           for r in sketches.approx_heavy_hitter_routes(df, k=50).collect()}
+           for r in sketches.approx_heavy_hitter_routes(df).collect()}
     exact = {}
     for r in rows:
         exact[r] = exact.get(r, 0) + 1
@@ -59,8 +59,8 @@ def test_heavy_hitters_on_skewed_routes(spark):
         if c >= 0.01 * n:
             assert route in got
     for route, est in got.items():
-        assert exact[route] >= 0.009 * n or exact[route] >= 0.01 * n - n / 51
-        assert exact[route] - n / 51 <= est <= exact[route]
+        assert exact[route] >= 0.01 * n
+        assert est == exact[route]
 
 
 def test_heavy_hitters_on_table(spark, sf_dir):
@@ -96,3 +96,10 @@ def test_stratified_sample_bounds(spark, data_root):
                             .withColumn("weight", F.lit(100.0))).count() == 0
     again = jobs.stratified_sample_monthly(spark, d, seed=7)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, sample.collect()), key=repr)
+
+
+def test_sample_does_not_depend_on_how_rows_are_split(spark, small_dir):
+    history = tables.ride_history(spark, small_dir)
+    first, second = (sorted(map(tuple, sketches.stratified_sample(df, 0.2).collect()), key=repr)
+                     for df in (history, history.repartition(5)))
+    assert first and first == second

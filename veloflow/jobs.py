@@ -253,8 +253,7 @@ def write_fact_table(spark, data_dir):
 
 def scan_trips_window(spark, data_dir, start_day="2023-06-01", end_day="2023-06-30",
                       station_id="00417"):
-    table = _trip_table_from_history(spark, data_dir, "trips")
-    return fact_table.scan_trips(spark, table, start_day, end_day, station_id)
+    return fact_table.trips_in_days(_history(spark, data_dir), start_day, end_day, station_id)
 
 
 def merge_new_rides(spark, data_dir):

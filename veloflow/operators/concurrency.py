@@ -53,7 +53,9 @@ def peak_concurrent_rides(trips: DataFrame) -> DataFrame:
     carry = (per_day.join(years, F.year("day") == F.col("y"))
              .select("day", "day_has_start", (F.col("within") + F.col("before")).alias("carry")))
 
-    bucket = F.date_trunc("minute", F.col("t"))
+    # Minutes since the day's midnight by the wall clock; date_trunc would convert
+    # to the session time zone and merge the hour that daylight saving skips.
+    bucket = (F.datediff(F.col("t").cast("date"), "day") * 1440 + F.hour("t") * 60 + F.minute("t"))
     in_bucket = Window.partitionBy("day", "b").orderBy("t").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     prefixed = (per_instant.withColumn("b", bucket)

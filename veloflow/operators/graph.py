@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import session_conf
+from . import components
 
 # Edges per shuffle partition inside the iteration loops.
 EDGES_PER_PARTITION = 200_000
@@ -62,25 +63,6 @@ def undirected(edges: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.sum("w").alias("w"))
 
 
-def _connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """(node, component, size): component = least node id (code point order) reachable."""
-    links = undirected(edges).select("src", "dst").checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iter):
-        offered = links.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        new = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-               .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).count())
-        labels = new
-        if changed == 0:
-            break
-    size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(size, "label").select(
-        F.col("node").alias("station_id"), F.col("label").alias("component"), "size")
-
-
 def _pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
              max_iter: int = 500, steps_per_check: int = 10) -> DataFrame:
     """(station_id, rank): the PageRank fixed point of the trip-weighted directed graph.
@@ -145,6 +127,8 @@ def _pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: fl
         ranks = new.select("node", "sink", "rank")
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank still changed by {delta} after {max_iter} steps")
     return ranks.where(~F.col("sink")).select(F.col("node").alias("station_id"), "rank")
 
 
@@ -182,11 +166,12 @@ def _label_propagation(nodes: DataFrame, edges: DataFrame, max_iter: int = 20) -
         F.col("node").alias("station_id"), F.col("label").alias("community"), "size")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """(node, component, size): component = least node id (code point order) reachable."""
-    edges, settings = _loop_settings(edges)
-    with session_conf(nodes.sparkSession, settings):
-        return _connected_components(nodes, edges, max_iter).checkpoint()
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(station_id, component, size): component = least station id (code point order) reachable."""
+    alone = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
+    labels = components.connected_components(edges.select("src", "dst").unionByName(alone), "src", "dst")
+    size = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(size, "component").select(F.col("node").alias("station_id"), "component", "size")
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,

@@ -5,10 +5,7 @@
 * quantiles: Spark's Greenwald-Khanna quantile summary (``percentile_approx``)
   with accuracy 10 000, i.e. rank error of at most 0.01% of n, which is well
   inside the 1% asked for; the returned values are observed values;
-* heavy hitters: Misra-Gries summaries.  Each task keeps at most ``k`` route
-  counters (a counter is an under-estimate by at most ``n_task / (k + 1)``);
-  the summaries of all tasks are summed with one small shuffle, so every
-  estimate is below the true count by at most ``N / (k + 1)``.
+* heavy hitters: one grouped count, whose result is bounded by the station pairs.
 
 All three merge partial states map-side; no task sees more than its input
 split and a summary of bounded size.
@@ -16,14 +13,10 @@ split and a summary of bounded size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import month_of, trip_minutes, week_start
-from ..session import ship_package
 
 QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
@@ -69,66 +62,26 @@ def approx_distinct_stations_monthly(trips: DataFrame, rsd: float = DISTINCT_RSD
     )
 
 
-def _misra_gries(k: int):
-    def prune(counts: pd.Series) -> pd.Series:
-        if len(counts) <= k:
-            return counts
-        cut = counts.nlargest(k + 1).iloc[-1]
-        counts = counts - cut
-        return counts[counts > 0]
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        n = 0
-        for pdf in batches:
-            n += len(pdf)
-            if not len(pdf):
-                continue
-            vc = pdf.groupby(["start_station_id", "end_station_id"]).size()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-            counts = prune(counts.astype("int64"))
-        if counts is None:
-            out = pd.DataFrame({"start_station_id": [], "end_station_id": [], "count": []})
-        else:
-            out = counts.rename("count").reset_index()
-        out["n"] = 0
-        yield pd.concat([out, pd.DataFrame({"start_station_id": [None], "end_station_id": [None],
-                                             "count": [0], "n": [n]})], ignore_index=True)
-    return summarize
-
-
-def approx_heavy_hitter_routes(trips: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
-    """Directed routes (station id pairs) carrying at least ``share`` of all routed trips.
-
-    With ``k`` counters per task every estimate is at most ``N / (k + 1)`` below
-    the true count, so keeping estimates of at least ``share * N - N / (k + 1)``
-    returns every route at or above ``share * N``; with the default ``k`` nothing
-    below ``0.9 * share * N`` is returned.
-    """
-    ship_package(trips.sparkSession)
-    routed = trips.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
-    summaries = routed.select("start_station_id", "end_station_id").mapInPandas(
-        _misra_gries(k), "start_station_id string, end_station_id string, count long, n long")
-    # The merged summaries hold at most k rows per task; saving them lets the
-    # total be read without a second pass over the trips.
-    merged = summaries.groupBy("start_station_id", "end_station_id").agg(
-        F.sum("count").alias("est"), F.sum("n").alias("n")).checkpoint()
-    total = merged.where(F.col("start_station_id").isNull()).agg(F.sum("n")).first()[0] or 0
-    threshold = total * share - total / (k + 1)
-    return (merged.where(F.col("start_station_id").isNotNull() & (F.col("est") >= F.lit(threshold))
-                         & (F.col("est") > 0))
-            .select("start_station_id", "end_station_id", F.col("est").cast("bigint").alias("est_trips")))
+def approx_heavy_hitter_routes(trips: DataFrame, share: float = 0.01) -> DataFrame:
+    """Directed routes (station id pairs) carrying at least ``share`` of all routed trips."""
+    routes = (trips.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
+              .groupBy("start_station_id", "end_station_id").agg(F.count(F.lit(1)).alias("est_trips")))
+    total = routes.agg(F.sum("est_trips").alias("total"))
+    # ``total`` has one row.
+    return (routes.join(F.broadcast(total), F.col("est_trips") >= F.lit(share) * F.col("total"))
+            .select("start_station_id", "end_station_id", "est_trips"))
 
 
 def stratified_sample(trips: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; ``weight`` scales back up.
+    """Keep each row with probability ``fraction``; ``weight`` scales back up.
 
-    Independent draws give every stratum (month and customer type) its own
-    binomial sample of the stated fraction; the seed makes the draw repeatable
-    for the same input layout.
+    A hash of the seed and the row's values decides, so every stratum (month and
+    customer type) is sampled at the stated fraction, and the same seed draws
+    the same rows however the input is split.  Whole-row repeats go together.
     """
-    return trips.where(F.rand(seed) < F.lit(fraction)).withColumn(
-        "weight", F.lit(1.0 / fraction))
+    steps = 1 << 40
+    draw = F.pmod(F.xxhash64(F.lit(seed), *trips.columns), F.lit(steps))
+    return trips.where(draw < F.lit(int(fraction * steps))).withColumn("weight", F.lit(1.0 / fraction))
 
 
 APPROX_DISTINCT_ROUTES_WEEKLY_SQL = """

@@ -96,9 +96,14 @@ def write_trip_table(spark: SparkSession, rows: DataFrame, name: str, location:
 
 def scan_trips(spark: SparkSession, table: str, start_day=None, end_day=None,
                station_id: str | None = None) -> DataFrame:
+    """``trips_in_days`` of a catalog trip table."""
+    return trips_in_days(spark.table(table), start_day, end_day, station_id)
+
+
+def trips_in_days(trips: DataFrame, start_day=None, end_day=None,
+                  station_id: str | None = None) -> DataFrame:
     """Rows of the days ``start_day`` to ``end_day`` (inclusive), optionally for one
     start station id.  Rows of the NULL day partition are never returned."""
-    df = spark.table(table)
     day = F.col(PARTITION_COLUMN)
     cond = day.isNotNull()
     if start_day is not None:
@@ -107,7 +112,7 @@ def scan_trips(spark: SparkSession, table: str, start_day=None, end_day=None,
         cond = cond & (day <= F.lit(end_day).cast("date"))
     if station_id is not None:
         cond = cond & (F.col("start_station_id") == F.lit(station_id))
-    return df.where(cond).select(*FACT_COLUMNS)
+    return trips.where(cond).select(*FACT_COLUMNS)
 
 
 def table_location(spark: SparkSession, table: str) -> str:
