@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from veloflow.operators import merge, reports
 from veloflow.plans import incremental, upsert
-from veloflow.schema import FACT_COLUMNS, TRIP_COLUMNS, fact_projection
+from veloflow.schema import FACT_COLUMNS, TRIP_COLUMNS, fact_projection, started_date
 from veloflow.session import work_dir
 from veloflow.sources import fact_table
 
@@ -58,6 +58,33 @@ def test_compaction_keeps_rows_and_sorts(spark):
     assert all(v == sorted(v) for v in files.values())
 
 
+def test_rows_appended_to_a_switched_day_are_read(spark):
+    rows = _trips(spark)
+    table, root = _table(spark, rows, 6)
+    fact_table.compact_partitions(spark, table, root + "/compacted", partitions=2)
+    fact_table.append_trips(rows, table)
+    assert _bag(spark.table(table)) == _bag(rows.unionByName(rows))
+
+
+def upsert_latest(history, rides):
+    """The trip table after each staged ride id's latest file replaces its rows.
+
+    Keeps table rows whose id is NULL or absent from the staged files; adds,
+    per staged id, the distinct rows of its greatest file name, and the
+    distinct NULL-id rows of every file.  Output: 13 trip columns and
+    ``started_date``.
+    """
+    rows = merge.distinct_rows_per_file(rides)
+    keyed = rows.where(F.col("ride_id").isNotNull())
+    latest = keyed.groupBy("ride_id").agg(F.max("source_file").alias("_latest"))
+    newest = (keyed.join(latest, "ride_id")
+              .where(F.col("source_file") == F.col("_latest")).select(*TRIP_COLUMNS))
+    unkeyed = rows.where(F.col("ride_id").isNull()).select(*TRIP_COLUMNS)
+    kept = history.join(latest.select("ride_id"), "ride_id", "left_anti").select(*TRIP_COLUMNS)
+    out = kept.unionByName(newest).unionByName(unkeyed)
+    return out.select(*TRIP_COLUMNS, started_date().alias("started_date"))
+
+
 def test_upsert_rewrites_only_touched_days(spark):
     rows = _trips(spark)
     table, _ = _table(spark, rows, 2)
@@ -72,7 +99,7 @@ def test_upsert_rewrites_only_touched_days(spark):
         ", ".join([f"{c} {d}" for c, d in zip(TRIP_COLUMNS, ["string"] * 2 + ["timestamp_ntz"] * 2
                                                     + ["string"] * 4 + ["double"] * 4 + ["string"])]
                   + ["source_file string"]))
-    want = _bag(merge.upsert_latest(rows, staged))
+    want = _bag(upsert_latest(rows, staged))
     files_before = {r.started_date: r.files for r in
                     fact_table.partition_file_counts(spark, table).collect()}
     touched = upsert.upsert_latest_rides(spark, table, staged, work_dir(spark, "test-upsert"))

@@ -18,7 +18,7 @@ from .operators import (attributes, concurrency, durations, graph, merge, models
                         reports, routes, sketches, stations, trends)
 from .plans import incremental, loader, run_log, upsert
 from .schema import fact_projection
-from .session import work_dir
+from .session import saved, work_dir
 from .sources import archives as _arch
 from .sources import fact_table, staging, trip_csv
 
@@ -218,7 +218,7 @@ def quarantine_bad_records(spark, data_dir):
 
 def archive_inventory(spark, data_dir):
     root, manifest = _land_all(spark, data_dir, "inventory")
-    raw = trip_csv.read_raw(spark, _landed_paths(root, manifest))
+    raw = trip_csv.read_raw(spark, _landed_paths(root, manifest), record_numbers=False)
     return run_log.archive_inventory(tables.trip_archives(spark, data_dir),
                                      run_log.landed_record_counts(raw, manifest))
 
@@ -258,7 +258,7 @@ def scan_trips_window(spark, data_dir, start_day="2023-06-01", end_day="2023-06-
 
 def merge_new_rides(spark, data_dir):
     table = _trip_table_from_history(spark, data_dir, "trips")
-    inserted = merge.insert_only_merge(spark.table(table), _rides(spark, data_dir)).checkpoint()
+    inserted = saved(merge.insert_only_merge(spark.table(table), _rides(spark, data_dir)), "inserted")
     fact_table.append_trips(inserted, table)
     return inserted
 

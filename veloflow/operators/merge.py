@@ -20,11 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schema import TRIP_COLUMNS, started_date
-from .sizing import bounded_broadcast
-
-# Most distinct batch ride ids that are shipped to every task to find which of
-# them the table already holds; beyond this the check is a shuffled join.
-BATCH_ID_BROADCAST_LIMIT = 5_000_000
+from ..session import saved
+from .sizing import BROADCAST_BYTES, bounded_broadcast
 
 
 def distinct_rows(trips: DataFrame) -> DataFrame:
@@ -37,47 +34,56 @@ def distinct_rows_per_file(staged: DataFrame, file_col: str = "source_file") ->
     return staged.select(*TRIP_COLUMNS, file_col).distinct()
 
 
-def existing_ids(table: DataFrame, batch: DataFrame,
-                 limit: int = BATCH_ID_BROADCAST_LIMIT) -> DataFrame:
+def existing_ids(table: DataFrame, batch: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Ride ids of ``batch`` that already occur in ``table``.
 
     The batch's distinct ids are usually far fewer than the table's rows, so
-    when their count is within ``limit`` they are broadcast and the table's
-    ``ride_id`` column is semi-joined against them without being shuffled.
-    Otherwise both sides are shuffled on ``ride_id``.
+    when they are small enough they are broadcast and the table's ``ride_id``
+    column is semi-joined against them without being shuffled.  Otherwise
+    both sides are shuffled on ``ride_id``.
+    """
+    ids = saved(batch.where(F.col("ride_id").isNotNull()).select("ride_id").distinct(), "batch-ids")
+    known = table.select("ride_id").where(F.col("ride_id").isNotNull())
+    return known.join(bounded_broadcast(ids, max_bytes), "ride_id", "left_semi").distinct()
+
+
+def without_rides(rows: DataFrame, ids: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Rows whose ride id is not among ``ids``; NULL ids always stay.
+
+    NULL ids may be many: a second key spreads them over all tasks, and
+    differs from that of every id they could be compared with.
     """
-    ids = batch.where(F.col("ride_id").isNotNull()).select("ride_id").distinct()
-    ids = bounded_broadcast(ids, limit)
-    return table.select("ride_id").join(ids, "ride_id", "left_semi").distinct()
+    spread = F.when(F.col("ride_id").isNull(), F.pmod(F.xxhash64(*rows.columns), F.lit(4096)) + 1)
+    known = saved(ids.select("ride_id", F.lit(0).cast("long").alias("_spread")), "known-ids")
+    return (rows.withColumn("_spread", F.coalesce(spread, F.lit(0).cast("long")))
+            .join(bounded_broadcast(known, max_bytes), ["ride_id", "_spread"], "left_anti").select(*rows.columns))
 
 
 def insert_only_merge(table: DataFrame, batch: DataFrame,
-                      limit: int = BATCH_ID_BROADCAST_LIMIT) -> DataFrame:
+                      max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Distinct batch rows whose ride id is not in ``table``, with ``started_date``."""
-    rows = distinct_rows(batch)
-    known = existing_ids(table, rows, limit)
-    new = rows.join(known, "ride_id", "left_anti")
+    new = without_rides(distinct_rows(batch), existing_ids(table, batch, max_bytes), max_bytes)
     return new.select(*TRIP_COLUMNS, started_date().alias("started_date"))
 
 
 def first_delivery(staged: DataFrame, table: DataFrame | None = None,
                    file_col: str = "source_file",
-                   limit: int = BATCH_ID_BROADCAST_LIMIT) -> DataFrame:
+                   max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Rows inserted when staged files merge one at a time in file-name order.
 
     Returns the distinct rows per file (13 trip columns and ``file_col``) that
     the sequential merge inserts: NULL-id rows always; other rows only from the
     least file that carries their id, and only if ``table`` lacks the id.
-    The least file per id comes from a hash aggregate (combined map-side), and
-    the NULL ids never enter a keyed shuffle.
+    The distinct rows are computed once and saved.  The least file per id comes
+    from a hash aggregate (combined map-side), and the NULL ids never enter a
+    keyed shuffle.
     """
-    rows = distinct_rows_per_file(staged, file_col)
+    rows = saved(distinct_rows_per_file(staged, file_col), "distinct-rows")
     keyed = rows.where(F.col("ride_id").isNotNull())
     first = keyed.groupBy("ride_id").agg(F.min(file_col).alias("_first"))
-    chosen = (keyed.join(first, "ride_id")
-              .where(F.col(file_col) == F.col("_first")).drop("_first"))
     if table is not None:
-        chosen = chosen.join(existing_ids(table, first, limit), "ride_id", "left_anti")
+        first = without_rides(first, existing_ids(table, rows, max_bytes), max_bytes)
+    chosen = keyed.join(first, "ride_id").where(F.col(file_col) == F.col("_first"))
     unkeyed = rows.where(F.col("ride_id").isNull())
     return chosen.select(*TRIP_COLUMNS, file_col).unionByName(unkeyed.select(*TRIP_COLUMNS, file_col))
 
@@ -86,13 +92,18 @@ def load_reconciliation(rides: DataFrame, history: DataFrame) -> DataFrame:
     """Per staged file: rows, distinct rows, inserted, skipped as known, NULL ids inserted.
 
     One whole-row count per file gives both the raw and the distinct row
-    counts and feeds the first-delivery rule; its shuffle is planned once and
-    reused by both branches.
+    counts; it is saved and feeds the first-delivery rule.
     """
-    counted = rides.groupBy(*TRIP_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("_n"))
+    counted = saved(rides.groupBy(*TRIP_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("_n")),
+                    "counted-rows")
     per_file = counted.groupBy("source_file").agg(
         F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-    ins = (first_delivery(counted.drop("_n"), history).groupBy("source_file")
+    ids = counted.where(F.col("ride_id").isNotNull())
+    first = ids.groupBy("ride_id").agg(F.min("source_file").alias("source_file"))
+    first = without_rides(first, existing_ids(history, ids))
+    inserted = (ids.select("ride_id", "source_file").join(first, ["ride_id", "source_file"], "left_semi")
+                .unionByName(counted.where(F.col("ride_id").isNull()).select("ride_id", "source_file")))
+    ins = (inserted.groupBy("source_file")
            .agg(F.count(F.lit(1)).alias("inserted"),
                 F.count(F.when(F.col("ride_id").isNull(), 1)).alias("null_id_inserted")))
     out = per_file.join(ins, "source_file", "left")
@@ -103,25 +114,6 @@ def load_reconciliation(rides: DataFrame, history: DataFrame) -> DataFrame:
                       .alias("null_id_inserted"))
 
 
-def upsert_latest(history: DataFrame, rides: DataFrame) -> DataFrame:
-    """The trip table after each staged ride id's latest file replaces its rows.
-
-    Keeps table rows whose id is NULL or absent from the staged files; adds,
-    per staged id, the distinct rows of its greatest file name, and the
-    distinct NULL-id rows of every file.  Output: 13 trip columns and
-    ``started_date``.
-    """
-    rows = distinct_rows_per_file(rides)
-    keyed = rows.where(F.col("ride_id").isNotNull())
-    latest = keyed.groupBy("ride_id").agg(F.max("source_file").alias("_latest"))
-    newest = (keyed.join(latest, "ride_id")
-              .where(F.col("source_file") == F.col("_latest")).select(*TRIP_COLUMNS))
-    unkeyed = rows.where(F.col("ride_id").isNull()).select(*TRIP_COLUMNS)
-    kept = history.join(latest.select("ride_id"), "ride_id", "left_anti").select(*TRIP_COLUMNS)
-    out = kept.unionByName(newest).unionByName(unkeyed)
-    return out.select(*TRIP_COLUMNS, started_date().alias("started_date"))
-
-
 _COLS = ", ".join(TRIP_COLUMNS)
 
 DISTINCT_STAGED_ROWS_SQL = f"SELECT DISTINCT {_COLS}, source_file FROM rides"

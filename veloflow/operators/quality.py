@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from ..functions import month_of
 from ..functions.time import months_between_months
 from ..schema import TRIP_COLUMNS
+from ..session import saved
+from .sizing import bounded_broadcast
 
 
 def file_month(source_file: str = "source_file"):
@@ -62,12 +64,15 @@ def conflicting_ride_ids(history: DataFrame, rides: DataFrame) -> DataFrame:
         .unionByName(rides.select(*TRIP_COLUMNS, F.lit(False).alias("_hist"), "source_file"))
         .where(F.col("ride_id").isNotNull())
     )
-    others = [c for c in TRIP_COLUMNS if c != "ride_id"]
+    repeated = saved(pooled.groupBy("ride_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+                     .select("ride_id"), "repeated-ids")
+    versions = (pooled.join(bounded_broadcast(repeated), "ride_id", "left_semi")
+                .groupBy(*TRIP_COLUMNS)
+                .agg(F.max("_hist").alias("_hist"), F.collect_set("source_file").alias("_files")))
     return (
-        pooled.groupBy("ride_id")
-        .agg(F.countDistinct(F.struct(*others)).alias("versions"),
-             F.max("_hist").alias("in_history"),
-             F.countDistinct("source_file").alias("files"))
+        versions.groupBy("ride_id")
+        .agg(F.count(F.lit(1)).alias("versions"), F.max("_hist").alias("in_history"),
+             F.size(F.array_distinct(F.flatten(F.collect_list("_files")))).cast("bigint").alias("files"))
         .where(F.col("versions") >= 2)
     )
 

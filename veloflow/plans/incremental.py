@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from .. import storage
 from ..operators.merge import first_delivery
-from ..operators.reports import trips_per_customer_bike_daily
+from ..operators.reports import daily_counts
 from ..schema import FACT_COLUMNS, TRIP_COLUMNS, started_date
+from ..session import saved
 from ..sources.fact_table import append_trips, replace_partitions, write_tasks
 
 KEYS = ["CustomerType", "RideableType", "Day"]
@@ -40,7 +41,7 @@ def create_report(spark: SparkSession, table: str, report: str, location: str) -
     spark.sql(f"CREATE TABLE {report} (CustomerType string, RideableType string, "
               f"Day timestamp_ntz, TripsCount bigint, {PART} string) USING parquet "
               f"PARTITIONED BY ({PART}) LOCATION '{location}/base'")
-    counts = trips_per_customer_bike_daily(spark.table(table))
+    counts = daily_counts(spark.table(table))
     replace_partitions(spark, report, _stored(counts), PART, location)
     return report
 
@@ -52,7 +53,7 @@ def read_report(spark: SparkSession, report: str) -> DataFrame:
 def update_report(spark: SparkSession, report: str, location: str, inserted: DataFrame) -> int:
     """Add the counts of newly inserted trips to the report, rewriting only the
     partitions of the groups they touch.  Returns the number of partitions rewritten."""
-    delta = _stored(trips_per_customer_bike_daily(inserted)).checkpoint()
+    delta = _stored(daily_counts(inserted)).checkpoint()
     months = [r[0] for r in delta.select(PART).distinct().collect()]
     if not months:
         return 0
@@ -77,8 +78,8 @@ def merge_files_with_report(spark: SparkSession, table: str, report: str, locati
                             staged: DataFrame, file_col: str = "source_file") -> DataFrame:
     """Apply staged files in file-name order to ``table``, appending each file's new
     rows and updating the report table after each file.  Returns the report."""
-    inserted = first_delivery(staged, spark.table(table), file_col).select(
-        *TRIP_COLUMNS, started_date().alias("started_date"), file_col).checkpoint()
+    inserted = saved(first_delivery(staged, spark.table(table), file_col).select(
+        *TRIP_COLUMNS, started_date().alias("started_date"), file_col), "inserted")
     files = sorted(r[0] for r in staged.select(file_col).distinct().collect())
     sizes = {r[0]: r[1] for r in inserted.groupBy(file_col).count().collect()}
     for f in files:

@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.merge import distinct_rows_per_file
+from ..operators.merge import distinct_rows_per_file, existing_ids, without_rides
+from ..operators.sizing import bounded_broadcast
 from ..schema import FACT_COLUMNS, PARTITION_COLUMN, TRIP_COLUMNS, started_date
+from ..session import saved
 from ..sources.fact_table import clustered, replace_partitions
 
 
@@ -22,7 +24,7 @@ def upsert_latest_rides(spark: SparkSession, table: str, rides: DataFrame,
                         target_root: str) -> list:
     """Apply ``rides`` to ``table``; returns the days rewritten."""
     current = spark.table(table)
-    rows = distinct_rows_per_file(rides)
+    rows = saved(distinct_rows_per_file(rides), "distinct-rows")
     keyed = rows.where(F.col("ride_id").isNotNull())
     latest = keyed.groupBy("ride_id").agg(F.max("source_file").alias("_latest"))
     added = (
@@ -31,7 +33,8 @@ def upsert_latest_rides(spark: SparkSession, table: str, rides: DataFrame,
         .unionByName(rows.where(F.col("ride_id").isNull()).select(*TRIP_COLUMNS))
         .select(*TRIP_COLUMNS, started_date().alias(PARTITION_COLUMN))
     )
-    replaced = current.join(latest.select("ride_id"), "ride_id", "left_semi")
+    replaced_ids = saved(existing_ids(current, rows), "replaced-ids")
+    replaced = current.join(bounded_broadcast(replaced_ids), "ride_id", "left_semi")
     touched = [r[0] for r in added.select(PARTITION_COLUMN).unionByName(
         replaced.select(PARTITION_COLUMN)).distinct().collect()]
     if not touched:
@@ -41,8 +44,8 @@ def upsert_latest_rides(spark: SparkSession, table: str, rides: DataFrame,
     in_touched = day.isin(known) if known else F.lit(False)
     if None in touched:
         in_touched = in_touched | day.isNull()
-    kept = current.where(in_touched).join(latest.select("ride_id"), "ride_id", "left_anti")
-    new_days = kept.select(*FACT_COLUMNS).unionByName(added)
+    kept = without_rides(current.where(in_touched).select(*FACT_COLUMNS), replaced_ids)
+    new_days = saved(kept.unionByName(added), "new-days")
     written = replace_partitions(spark, table, clustered(new_days), PARTITION_COLUMN, target_root)
     for d in set(touched) - set(written):
         spec = "NULL" if d is None else f"DATE'{d}'"

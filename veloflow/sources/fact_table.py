@@ -6,9 +6,7 @@
   partitioned on (day, start station id, end station id) and sorted within
   each task, so every file of a day holds one sorted, contiguous station range.
   A hot day is spread over several tasks instead of landing in one, and Parquet
-  min/max statistics on the station ids skip files for station filters.  The
-  files are written under the table location and the new days registered
-  with one ``RECOVER PARTITIONS``.
+  min/max statistics on the station ids skip files for station filters.
 * ``scan_trips`` filters on the partition column, so only the requested days'
   folders are listed and read; the station filter is pushed to Parquet.
 * ``compact_partitions`` rewrites day partitions into fewer sorted files in a
@@ -75,15 +73,10 @@ def clustered(rows: DataFrame, partitions: int | None = None) -> DataFrame:
 def append_trips(rows: DataFrame, table: str, partitions: int | None = None) -> None:
     """Append trip rows (13 columns and ``started_date``) to the trip table.
 
-    The files are written under the table's location, one folder per day, and
-    the days are then registered in the catalog in one step; this avoids a
-    catalog update per written partition.
+    Each row goes to where the catalog keeps its day, also when the day was
+    switched to another folder, and only new days are registered.
     """
-    spark = rows.sparkSession
-    (clustered(rows, partitions).write.mode("append").partitionBy(PARTITION_COLUMN)
-     .parquet(table_location(spark, table)))
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(table)
+    clustered(rows, partitions).write.insertInto(table)
 
 
 def write_trip_table(spark: SparkSession, rows: DataFrame, name: str, location: str,
