@@ -1,13 +1,15 @@
 """Stream jobs over staged files written by the test, with a restart in between."""
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import functions as F
 
 from veloflow.operators import merge, reports
-from veloflow.schema import TRIP_COLUMNS
+from veloflow.schema import FACT_SCHEMA, TRIP_COLUMNS
 from veloflow.session import work_dir
-from veloflow.storage import filesystem
+from veloflow.sources import fact_table
+from veloflow.storage import filesystem, make_dirs
 from veloflow.streaming import ingest
 from veloflow.streaming import reports as sreports
 from veloflow.streaming.staged import STAGED_SCHEMA
@@ -82,16 +84,24 @@ def test_late_rows_and_duration(spark):
     assert got == sorted(map(tuple, want.collect()), key=repr)
 
 
+def _trip_table(spark):
+    """A trip table that holds one made-up ride."""
+    name, t = f"trips_{uuid.uuid4().hex[:8]}", dt.datetime
+    fact_table.create_trip_table(spark, name, work_dir(spark, "test-table"))
+    row = ("A3", "classic", t(2024, 3, 5), t(2024, 3, 5, 0, 9), *[None] * 8, "member", dt.date(2024, 3, 5))
+    fact_table.append_trips(spark.createDataFrame([row], FACT_SCHEMA), name)
+    return name
+
+
+def _bag(df, columns=(*TRIP_COLUMNS, "source_file")):
+    return sorted(map(tuple, df.select(*columns).collect()), key=repr)
+
+
 def test_ingest_restart_loses_and_repeats_nothing(spark):
     rows = _rows()
     t = dt.datetime
-    table = spark.createDataFrame(
-        [("A3", "classic", t(2024, 3, 5), t(2024, 3, 5, 0, 9), None, None, None, None, None, None,
-          None, None, "member", dt.date(2024, 3, 5))],
-        ", ".join(f"{c} {d}" for c, d in zip(
-            TRIP_COLUMNS + ("started_date",),
-            ["string", "string", "timestamp_ntz", "timestamp_ntz", "string", "string", "string",
-             "string", "double", "double", "double", "double", "string", "date"])))
+    table = _trip_table(spark)
+    before = spark.table(table).select(*TRIP_COLUMNS).checkpoint()
     folder = work_dir(spark, "test-stream-in")
     root = work_dir(spark, "test-ingest")
     _stage(spark, folder, rows, ["202401-x.csv", "202402-x.csv"])
@@ -99,11 +109,52 @@ def test_ingest_restart_loses_and_repeats_nothing(spark):
     everything = _stage(spark, folder, rows, ["202403-x.csv"])
     out = ingest.stream_ingest(spark, folder, table, f"{root}/ins", f"{root}/ckpt", max_files=1)
     out = ingest.stream_ingest(spark, folder, table, f"{root}/ins", f"{root}/ckpt", max_files=1)
-    want = merge.first_delivery(everything, table)
-    got = sorted(map(tuple, out.drop("started_date").collect()), key=repr)
-    assert got == sorted(map(tuple, want.collect()), key=repr)
+    want = merge.first_delivery(everything, before)
+    assert _bag(out) == _bag(want)
     assert {r.ride_id for r in out.collect()} == {"A1", "A2", "B1", "B2", None}
     assert out.where("ride_id = 'A2'").first().ended_at == t(2024, 1, 7, 0, 5)
+    # The trip table, and so its report views, hold the new rows.
+    trips = before.unionByName(want.select(*TRIP_COLUMNS))
+    assert _bag(spark.table(table), TRIP_COLUMNS) == _bag(trips, TRIP_COLUMNS)
+    views = {r.view_name: r["rows"] for r in reports.publish_report_views(spark, table).collect()}
+    assert views["Trips_Count_Per_Customer_Bike_Daily"] == reports.daily_counts(trips).count()
+
+
+def test_batch_stopped_at_any_point_is_finished_once(spark):
+    table = _trip_table(spark)
+    before = spark.table(table).select(*TRIP_COLUMNS).checkpoint()
+    inserts = work_dir(spark, "test-ingest")
+    make_dirs(inserts)
+    batch = spark.createDataFrame(_rows(), STAGED_SCHEMA)
+    want = merge.first_delivery(batch, before).checkpoint()
+    # Stopped while the rows were being saved: a folder without its end mark.
+    batch.write.parquet(f"{inserts}/batch-0-stopped/rows")
+    assert ingest.read_inserts(spark, inserts).count() == 0
+    # Stopped in the middle of the append: only some of the saved rows are in the table.
+    folder = ingest.save_batch(batch, 0, table, inserts)
+    part = spark.read.parquet(f"{folder}/rows").where("ride_id IS NULL AND source_file < '202403' OR ride_id = 'A1'")
+    fact_table.append_trips(part, table)
+    write = ingest._insert_writer(table, inserts)
+    write(batch, 0)
+    write(batch, 0)
+    assert _bag(ingest.read_inserts(spark, inserts)) == _bag(want)
+    assert _bag(spark.table(table), TRIP_COLUMNS) == _bag(before.unionByName(want.select(*TRIP_COLUMNS)), TRIP_COLUMNS)
+
+
+def test_file_in_two_parts_is_ingested_whole(spark):
+    table = _trip_table(spark)
+    before = spark.table(table).select(*TRIP_COLUMNS).checkpoint()
+    inserts = work_dir(spark, "test-ingest")
+    make_dirs(inserts)
+    write = ingest._insert_writer(table, inserts)
+    # Made-up file of two versions of one ride and a repeated row, cut in two; another file follows the second part.
+    rows = _rows()
+    one = [r for r in rows if r[-1] == "202401-x.csv"]
+    other = (*one[2][:3], one[2][3] + dt.timedelta(minutes=3), *one[2][4:])
+    write(spark.createDataFrame(one, STAGED_SCHEMA), 0)
+    write(spark.createDataFrame([one[0], other, *rows[3:]], STAGED_SCHEMA), 1)
+    want = merge.first_delivery(spark.createDataFrame([*rows, other], STAGED_SCHEMA), before)
+    assert _bag(ingest.read_inserts(spark, inserts)) == _bag(want)
 
 
 def test_changelog_replay_writes_an_epoch_once(spark):

@@ -237,7 +237,7 @@ def _table_name(prefix):
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
 
-def _trip_table_from_history(spark, data_dir, name):
+def trip_table_from_history(spark, data_dir, name):
     """A new catalog trip table holding the rows of ``ride_history``, each in the day
     partition of its ``started_at``."""
     table = _table_name(name)
@@ -247,7 +247,7 @@ def _trip_table_from_history(spark, data_dir, name):
 
 
 def write_fact_table(spark, data_dir):
-    table = _trip_table_from_history(spark, data_dir, "trips")
+    table = trip_table_from_history(spark, data_dir, "trips")
     return spark.table(table)
 
 
@@ -257,25 +257,26 @@ def scan_trips_window(spark, data_dir, start_day="2023-06-01", end_day="2023-06-
 
 
 def merge_new_rides(spark, data_dir):
-    table = _trip_table_from_history(spark, data_dir, "trips")
+    table = trip_table_from_history(spark, data_dir, "trips")
     inserted = saved(merge.insert_only_merge(spark.table(table), _rides(spark, data_dir)), "inserted")
     fact_table.append_trips(inserted, table)
     return inserted
 
 
 def upsert_latest_rides(spark, data_dir):
-    table = _trip_table_from_history(spark, data_dir, "trips")
+    table = trip_table_from_history(spark, data_dir, "trips")
     upsert.upsert_latest_rides(spark, table, _rides(spark, data_dir), work_dir(spark, "upsert"))
     return spark.table(table)
 
 
 def publish_report_views(spark, data_dir):
-    table = _trip_table_from_history(spark, data_dir, "trips")
+    table = _table_name("trips")
+    spark.catalog.createTable(table, tables.table_path(data_dir, "ride_history"), "parquet")
     return reports.publish_report_views(spark, table)
 
 
 def ingest_month(spark, data_dir, run_date=_dt.date(2026, 12, 15)):
-    table = _trip_table_from_history(spark, data_dir, "trips")
+    table = trip_table_from_history(spark, data_dir, "trips")
     # The new table holds exactly the rows of ride_history, whose single file is
     # cheaper to scan for known ids than the table's many day folders.
     return loader.ingest_month(spark, tables.trip_archives(spark, data_dir), run_date, table,
@@ -291,7 +292,7 @@ def backfill_months(spark, data_dir, first_run=_dt.date(2020, 5, 15),
 
 
 def resume_backfill(spark, data_dir, last_run=_dt.date(2026, 12, 15)):
-    table = _trip_table_from_history(spark, data_dir, "trips")
+    table = trip_table_from_history(spark, data_dir, "trips")
     log = _table_name("load_runs")
     runs = tables.load_runs(spark, data_dir)
     runs.write.option("path", work_dir(spark, "run-log")).saveAsTable(log)
@@ -324,7 +325,7 @@ def missing_months(spark, data_dir, first_month="2020-04", last_month="2026-11")
 # ---------------------------------------------------------------------------
 
 def incremental_daily_report(spark, data_dir):
-    table = _trip_table_from_history(spark, data_dir, "trips")
+    table = trip_table_from_history(spark, data_dir, "trips")
     location = work_dir(spark, "daily-report")
     report = incremental.create_report(spark, table, _table_name("daily_report"), location)
     return incremental.merge_files_with_report(spark, table, report, location,

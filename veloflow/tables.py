@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from .schema import FACT_SCHEMA, TRIP_SCHEMA
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def _typed(df: DataFrame, schema) -> DataFrame:
