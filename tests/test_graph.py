@@ -42,7 +42,7 @@ def test_pagerank_fixed_point(spark):
 
 def test_communities_cover_every_station(spark):
     nodes, edges = _frames(spark)
-    rows = graph.label_propagation(nodes, edges).collect()
+    rows = graph.communities(nodes, edges).collect()
     assert sorted(r.station_id for r in rows) == ["a", "b", "c", "d", "x", "y", "z"]
     comp = {r.station_id: r.community for r in rows}
     # Communities never join stations of different components.
@@ -59,3 +59,17 @@ def test_long_chain_is_one_component(spark):
     nodes = spark.createDataFrame([(f"{i:05d}",) for i in range(2001)] + [("alone",)], "node string")
     sizes = {r.component: r["size"] for r in graph.connected_components(nodes, edges).collect()}
     assert sizes == {"00000": 2001, "alone": 1}
+
+
+def test_communities_are_the_planted_groups(spark):
+    # Made-up network: four groups of nine stations, many trips inside a group, few between groups.
+    rng = np.random.default_rng(5)
+    names = [f"{i:02d}" for i in range(36)]
+    weights = {(a, b): int(rng.integers(5, 15) if i % 4 == j % 4 else rng.integers(0, 3))
+               for i, a in enumerate(names) for j, b in enumerate(names)}
+    edges = spark.createDataFrame([(*pair, w) for pair, w in weights.items() if w], "src string, dst string, w long")
+    nodes = spark.createDataFrame([(n,) for n in names] + [("alone",)], "node string")
+    settings = spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.shuffle.partitions")
+    got = {r.station_id: (r.community, r["size"]) for r in graph.communities(nodes, edges).collect()}
+    assert got == {n: (f"{i % 4:02d}", 9) for i, n in enumerate(names)} | {"alone": ("alone", 1)}
+    assert settings == (spark.conf.get("spark.sql.adaptive.enabled"), spark.conf.get("spark.sql.shuffle.partitions"))

@@ -376,7 +376,7 @@ def station_pagerank(spark, data_dir):
 
 def station_communities(spark, data_dir):
     trips = _history(spark, data_dir)
-    return graph.label_propagation(graph.station_nodes(trips), graph.station_edges(trips))
+    return graph.communities(graph.station_nodes(trips), graph.station_edges(trips))
 
 
 # ---------------------------------------------------------------------------

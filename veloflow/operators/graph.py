@@ -3,41 +3,47 @@
 Nodes are station ids; a trip from station a to station b is an edge a -> b.
 Trips are first aggregated into weighted edges, so each iteration below works
 on a table bounded by the number of station pairs, never by trip count.
-Iterations are DataFrame joins and aggregates; results are saved with
-``checkpoint()`` to the session's checkpoint folder, which cuts the lineage (a
+Iterations are DataFrame joins and aggregates; results are saved in the
+session's checkpoint folder, which cuts the lineage (a
 lost executor recomputes a few steps, not the whole loop).  The loop itself
-only reads back small scalars (changes, residual).  The loops run with
-adaptive execution off and shuffle partitions sized to the edge count (see
-``_loop_settings``).
+only reads back small scalars (changes, residual).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import session_conf
+from ..session import saved, work_dir
 from . import components
 
 # Edges per shuffle partition inside the iteration loops.
 EDGES_PER_PARTITION = 200_000
 
 
-def _loop_settings(edges: DataFrame) -> tuple[DataFrame, dict[str, str]]:
-    """Saved edges and the settings the loops run with.
+def _in_loop_session(work: Callable, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``work(nodes, edges)``, computed and saved in a session of its own.
 
     Iterations work on tables bounded by the station graph; re-planning each of
     hundreds of small stages adaptively costs more than it saves, so the loops
     run without adaptive execution and with shuffle partitions sized to the
-    edge count instead of the session default.
+    edge count.  The caller's session keeps its settings.
     """
-    spark = edges.sparkSession
-    saved = edges.checkpoint()
-    n = saved.count()
+    spark = nodes.sparkSession
+    folder = work_dir(spark, "graph")
+    nodes.write.parquet(f"{folder}/nodes")
+    edges.write.parquet(f"{folder}/edges")
+    loop = spark.newSession()
+    nodes, edges = (loop.read.schema(df.schema).parquet(f"{folder}/{name}")
+                    for df, name in ((nodes, "nodes"), (edges, "edges")))
     default = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(1, min(default, -(-n // EDGES_PER_PARTITION)))
-    return saved, {"spark.sql.adaptive.enabled": "false",
-                   "spark.sql.shuffle.partitions": str(partitions)}
+    loop.conf.set("spark.sql.adaptive.enabled", "false")
+    loop.conf.set("spark.sql.shuffle.partitions", max(1, min(default, -(-edges.count() // EDGES_PER_PARTITION))))
+    result = work(nodes, edges)
+    result.write.parquet(f"{folder}/result")
+    return spark.read.schema(result.schema).parquet(f"{folder}/result")
 
 
 def station_edges(trips: DataFrame) -> DataFrame:
@@ -132,38 +138,42 @@ def _pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: fl
     return ranks.where(~F.col("sink")).select(F.col("node").alias("station_id"), "rank")
 
 
-def _label_propagation(nodes: DataFrame, edges: DataFrame, max_iter: int = 20) -> DataFrame:
-    """(station_id, community, size) by weighted label propagation on the undirected graph.
+def _communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(station_id, community, size) by merging communities while modularity rises.
 
-    Every station starts in its own community and repeatedly adopts the label
-    carrying the most trip weight among its neighbours (ties: the least label),
-    until no label changes or ``max_iter`` rounds.
+    Every station starts alone.  In each round every community names the
+    partner with which merging gains most modularity (relative to their trips,
+    so that busy stations do not absorb all others), and pairs that name each
+    other merge.  Such pairs are disjoint, so their gains add up.  The best
+    pair of all always merges; the loop ends when no merge gains anything.
     """
-    links = undirected(edges)
-    strength = links.groupBy("src").agg(F.sum("w").alias("s"))
-    # A neighbour's vote is its trip weight divided by the square root of both
-    # stations' total weight, so a busy hub does not absorb every station it serves.
-    links = (links.join(strength, "src")
-             .join(strength.select(F.col("src").alias("dst"), F.col("s").alias("t")), "dst")
-             .select("src", "dst", (F.col("w") / F.sqrt(F.col("s") * F.col("t"))).alias("w"))
-             .checkpoint())
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iter):
-        votes = (links.join(labels.withColumnRenamed("node", "dst"), "dst")
-                 .groupBy(F.col("src").alias("node"), "label").agg(F.sum("w").alias("weight")))
-        best = votes.groupBy("node").agg(
-            F.min_by("label", F.struct(-F.col("weight"), F.col("label"))).alias("best"))
-        new = (labels.join(best, "node", "left")
-               .select("node", F.coalesce(F.col("best"), F.col("label")).alias("label"),
-                       F.col("label").alias("old"))
-               .checkpoint())
-        changed = new.where(F.col("label") != F.col("old")).count()
-        labels = new.drop("old")
-        if changed == 0:
+    alone = nodes.select(F.col("node").alias("a"), F.col("node").alias("b"), F.lit(0).cast("long").alias("w"))
+    links = saved(undirected(edges).select(F.col("src").alias("a"), F.col("dst").alias("b"), "w")
+                  .unionByName(alone), "links")
+    total = links.agg(F.sum("w")).first()[0] or 0
+    labels = nodes.select("node", F.col("node").alias("community"))
+    while total:
+        trips = links.groupBy("a").agg(F.sum("w").cast("double").alias("k"))
+        product = F.col("k") * F.col("k_b")
+        score = (F.col("w") - product / total) / F.sqrt(product)
+        best = saved(links.where("a <> b").join(trips, "a")
+                     .join(trips.select(F.col("a").alias("b"), F.col("k").alias("k_b")), "b")
+                     .withColumn("score", score).where("score > 0").groupBy("a")
+                     .agg(F.max_by("b", F.struct("score", F.least("a", "b"), F.greatest("a", "b"))).alias("b")),
+                     "partners")
+        merged = saved(best.join(best.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"])
+                       .where("a < b").select(F.col("b").alias("old"), F.col("a").alias("new")), "merged")
+        if merged.isEmpty():
             break
-    size = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(size, "label").select(
-        F.col("node").alias("station_id"), F.col("label").alias("community"), "size")
+
+        def renamed(df: DataFrame, column: str) -> DataFrame:
+            return (df.join(merged, df[column] == merged["old"], "left")
+                    .withColumn(column, F.coalesce("new", column)).drop("old", "new"))
+
+        links = saved(renamed(renamed(links, "a"), "b").groupBy("a", "b").agg(F.sum("w").alias("w")), "links")
+        labels = saved(renamed(labels, "community"), "labels")
+    size = labels.groupBy("community").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(size, "community").select(F.col("node").alias("station_id"), "community", "size")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -178,14 +188,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
              max_iter: int = 500, steps_per_check: int = 10) -> DataFrame:
     """(station_id, rank): the PageRank fixed point of the trip-weighted directed graph
     (see ``_pagerank``)."""
-    edges, settings = _loop_settings(edges)
-    with session_conf(nodes.sparkSession, settings):
-        return _pagerank(nodes, edges, damping, tol, max_iter, steps_per_check).checkpoint()
+    return _in_loop_session(
+        lambda nodes, edges: _pagerank(nodes, edges, damping, tol, max_iter, steps_per_check), nodes, edges)
 
 
-def label_propagation(nodes: DataFrame, edges: DataFrame, max_iter: int = 20) -> DataFrame:
-    """(station_id, community, size) by weighted label propagation (see
-    ``_label_propagation``)."""
-    edges, settings = _loop_settings(edges)
-    with session_conf(nodes.sparkSession, settings):
-        return _label_propagation(nodes, edges, max_iter).checkpoint()
+def communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(station_id, community, size): groups of stations with more trips among them than
+    their numbers of trips suggest (see ``_communities``)."""
+    return _in_loop_session(_communities, nodes, edges)
