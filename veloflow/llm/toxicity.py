@@ -88,8 +88,11 @@ def language_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return -np.log2(counts / counts.sum(axis=2, keepdims=True))
 
 
-def readings(text: str) -> list[list[tuple[str, float]]]:
-    """The lattice of a disguised word: for each run of a character, its readings and their cost."""
+def readings(text: str, edges: bool = False) -> list[list[tuple[str, float]]]:
+    """The lattice of a disguised word: for each run of a character, its readings and their cost.
+
+    With ``edges``, words may also end after every letter; a space marks that.
+    """
     lattice = []
     for m in re.finditer(r"(.)\1*", text):
         char, n = m[1], len(m[0])
@@ -99,14 +102,17 @@ def readings(text: str) -> list[list[tuple[str, float]]]:
             options = [("", DROPPED if char in LEET else 0.0)]
             for letter in LEET.get(char, ""):
                 options += [(letter, SUBSTITUTED)] + [(letter * 2, SUBSTITUTED)] * (n > 1)
+        if edges:
+            options += [(read, cost) for letters, cost in options for read in
+                        {letters + " ", " ".join(letters), " ".join(letters) + " "} - {letters}]
         lattice.append(options)
     return lattice
 
 
-def restore(text: str, bits: np.ndarray) -> str:
+def restore(text: str, bits: np.ndarray, edges: bool = False) -> str:
     """The likeliest reading of a disguised word (Viterbi search over the last two letters)."""
     best = {(0, 0): (0.0, "")}
-    for options in readings(text):
+    for options in readings(text, edges):
         after: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (cost, read) in best.items():
             for letters, extra in options:
@@ -134,10 +140,20 @@ class Restorer:
             return inner
         return restore(inner, self.bits)
 
-    def spaced(self, text: str) -> list[str]:
-        """Words written with a space after every letter, from each letter where they may begin."""
-        runs = [restore(m[0][::2], self.bits) for m in SPACED.finditer(text)]
-        return [run[i:i + LONGEST] for run in runs for i in range(len(run) - min(STEMS) + 1)]
+    def spaced(self, text: str, longest: int) -> Iterator[list[str]]:
+        """Lexicon entries in words written with a space after every letter, for each place where one may begin.
+
+        Where such words end is unknown, so every end counts, up to ``longest``
+        letters.  Words too short for that, which any text holds by chance, must
+        stand by themselves in the likeliest division into words.
+        """
+        for m in SPACED.finditer(text):
+            words = restore(m[0][::2], self.bits, edges=True).split()
+            yield from ([word + "$"] for word in words if len(word) < min(STEMS))
+            run = restore(m[0][::2], self.bits)
+            for i in range(len(run) - min(STEMS) + 1):
+                ends = range(i + min(STEMS), min(i + longest, len(run)) + 1)
+                yield [*(run[i:end] + "$" for end in ends), *(run[i:i + n] for n in STEMS if i + n <= len(run))]
 
 
 def entries(word: str) -> list[str]:
@@ -245,9 +261,10 @@ def _score(model) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, lexicon = model.value
         restorer, known = Restorer(bits), {}
+        longest = max((len(e) - 1 for e in lexicon if e.endswith("$")), default=0)
 
-        def precision(word: str) -> float:
-            return max(lexicon.get(e, 0.0) for e in entries(word))
+        def precision(found: list[str]) -> float:
+            return max(lexicon.get(e, 0.0) for e in found)
 
         for batch in batches:
             scores = []
@@ -257,10 +274,10 @@ def _score(model) -> Callable:
                 distinct = set(tokens)
                 for token in distinct:
                     if token not in known:
-                        known[token] = precision(restorer.word(token))
+                        known[token] = precision(entries(restorer.word(token)))
                 shares = [known[t] for t in distinct if known[t]]
                 if sum(len(t) == 1 for t in tokens) > 3:
-                    shares += [precision(w) for w in restorer.spaced(text)]
+                    shares += [precision(e) for e in restorer.spaced(text, longest)]
                 clean = math.prod(1 - p for p in shares)
                 scores.append(1 - (1 - NO_SIGN) * clean)
                 if len(known) > 1_000_000:
