@@ -14,6 +14,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +29,17 @@ from .words import Shingler, utf8
 LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b",
         "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e"}
 # Bits that a reading costs, besides the language model's: using a sign for a letter,
-# dropping a sign, and collapsing repeated letters.
-SUBSTITUTED, DROPPED, COLLAPSED = 1.0, 12.0, 1.0
+# dropping a sign, collapsing repeated letters, and reading a doubled letter, which many
+# words have, as a single one.
+SUBSTITUTED, DROPPED, COLLAPSED, HALVED = 1.0, 12.0, 1.0, 5.0
 
 # Punctuation around words; before a word, signs that can stand for a letter stay.
 BEFORE = ".,;:?\"'«»“”„…–—¿¡*%&#-_=/\\<>[]{}~^`)"
 AFTER = BEFORE + "@!|+(€"
-REPEATED = re.compile(r"(.)\1\1")
+REPEATED = re.compile(r"(.)\1+")
 SPACED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 
-# Longer strings are no words.
+# Longer strings are no words, however often their letters are repeated.
 LONGEST = 40
 
 # Letter codes of the language model: 0 is a word's edge, 1-26 are a-z, others share the rest.
@@ -97,7 +99,9 @@ def readings(text: str, edges: bool = False) -> list[list[tuple[str, float]]]:
     for m in re.finditer(r"(.)\1*", text):
         char, n = m[1], len(m[0])
         if char.isalpha():
-            options = [(char * n, 0.0)] if n < 3 else [(char, COLLAPSED), (char * 2, COLLAPSED)]
+            options = [(char, COLLAPSED), (char * 2, COLLAPSED)]
+            if n < 3:
+                options = [(char * n, 0.0)] + [(char, HALVED)] * (n == 2)
         else:
             options = [("", DROPPED if char in LEET else 0.0)]
             for letter in LEET.get(char, ""):
@@ -131,14 +135,16 @@ class Restorer:
 
     def __init__(self, bits: np.ndarray):
         self.bits = bits
+        self.restored = lru_cache(maxsize=100_000)(lambda text: restore(text, bits))
 
     def word(self, token: str) -> str:
         """A token without punctuation around it; restored if it is disguised."""
         inner = token.lstrip(BEFORE).rstrip(AFTER)
-        plain = inner.isalpha() and not REPEATED.search(inner)
-        if plain or len(inner) > LONGEST or not any(map(str.isalpha, inner)):
+        if inner.isalpha() and not REPEATED.search(inner) or not any(map(str.isalpha, inner)):
             return inner
-        return restore(inner, self.bits)
+        # The lattice reads three or more of a character alike.
+        short = REPEATED.sub(lambda m: m[0][:3], inner)
+        return inner if len(REPEATED.sub(r"\1", short)) > LONGEST else self.restored(short)
 
     def spaced(self, text: str, longest: int) -> Iterator[list[str]]:
         """Lexicon entries in words written with a space after every letter, for each place where one may begin.
