@@ -1,10 +1,12 @@
 """Personal data replaced by keyed surrogates of the same type and format.
 
 E-mail addresses, phone numbers, card numbers, IPv4 addresses and names after
-a title are found in place.  A surrogate is a keyed permutation of the
+a title are found in place, and so are other mentions of the parts of such a
+name in the same text.  A surrogate is a keyed permutation of the
 original among all strings of its format: digits stay digits, vowels vowels,
 capitals capitals, in the same script, with separators, titles and the ending
-that carries a name's gender kept.  A permutation gives equal originals equal
+that carries a name's gender kept.  Each part of a name is permuted by itself,
+so "Anna Berg" and "Mrs. Berg" stay one person.  A permutation gives equal originals equal
 surrogates and different originals different ones, in every document and on
 every executor, without a shared table; ``surrogate_collisions`` checks that.
 """
@@ -15,6 +17,8 @@ import hashlib
 import hmac
 import ipaddress
 import math
+import unicodedata
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -34,25 +38,42 @@ ENTITY = regex.compile(r"""
   | (?:(?<!\w)(?:Mr|Mrs|Ms|Miss|Mme|Mlle|Herr|Frau|Señora?|Sra?|Dr|Prof|Г-н|Г-жа|Господин|Госпожа)\.?[ ])
     (?P<name>\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+){0,2})
 """, regex.VERBOSE)
+# Words that can be a part of a name.
+MENTION = regex.compile(r"(?<!\w)\p{Lu}\p{L}+(?!\w)")
 # Only texts with one of these can hold an entity.
 HINT = regex.compile(r"@|\d[\d.() -]{6}|\b(?:M|Herr|Frau|Se|Sr|Dr|Prof|Г)\S{0,7} \p{Lu}")
 
 # Letters that may replace each other, by script and kind.
 ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "äöü", "àèìòù", "âêîôû",
-             "аеиоуэюя", "бвгджзклмнпрстфхцчшщ")
+             "ãõåæøœëïýÿ", "ąęėįųůűőāēīōū", "ñçłśźżćńšžčřďťňğşțșľ",
+             "аеиоуэюя", "бвгджзклмнпрстфхцчшщ", "ёыіїєў", "йґђћќѓџњљј", "ъь",
+             "αεηιουω", "άέήίόύώ", "βγδζθκλμνξπρστφχψ")
 PLACE = {c: (alphabet, i) for alphabet in ALPHABETS for i, c in enumerate(alphabet)}
 
 
-def permute(value: int, size: int, key: bytes) -> int:
-    """A keyed permutation of 0 .. size - 1: a Feistel network, repeated until it lands inside."""
+def other_alphabets() -> list[str]:
+    """All other letters and digits, by the script and kind that their Unicode names begin with."""
+    groups = defaultdict(list)
+    for c in map(chr, range(128, 1 << 16)):
+        kind = unicodedata.category(c)
+        if c not in PLACE and (kind in ("Lo", "Nd") or kind == "Ll" and c.upper().lower() == c != c.upper()):
+            groups[kind, *unicodedata.name(c).split()[:2]].append(c)
+    return ["".join(group) for group in groups.values()]
+
+
+PLACE |= {c: (alphabet, i) for alphabet in other_alphabets() for i, c in enumerate(alphabet)}
+
+
+def permute(value: int, size: int, key: bytes, back: bool = False) -> int:
+    """A keyed permutation of 0 .. size - 1, or its inverse: a Feistel network, repeated until it lands inside."""
     half = max(1, math.ceil(math.log2(max(size, 2)) / 2))
     mask = (1 << half) - 1
     while True:
-        left, right = value >> half, value & mask
-        for step in range(6):
+        left, right = (value & mask, value >> half) if back else (value >> half, value & mask)
+        for step in reversed(range(6)) if back else range(6):
             seal = hmac.digest(key, b"%d/%d/%d" % (size, step, right), hashlib.sha256)
             left, right = right, left ^ int.from_bytes(seal[:half // 8 + 1], "big") & mask
-        value = left << half | right
+        value = right << half | left if back else left << half | right
         if value < size:
             return value
 
@@ -65,7 +86,9 @@ def same_format(text: str, key: bytes) -> str:
         size, value = size * len(place[0]), value * len(place[0]) + place[1]
     # The format is part of the key, so that formats of equal size differ.
     form = "".join(p[0][0] if p else c for c, p in zip(text, places))
-    value, out = permute(value, size, key + form.encode()), []
+    key += form.encode()
+    # One step on in permuted order: no text stays as it is, however short.
+    value, out = permute((permute(value, size, key) + 1) % size, size, key, back=True), []
     for c, place in zip(reversed(text), reversed(places)):
         if place:
             value, digit = divmod(value, len(place[0]))
@@ -82,6 +105,8 @@ def luhn_valid(text: str) -> bool:
 def surrogate(kind: str, text: str, key: bytes) -> str:
     """The replacement of one entity, unique to it within its kind."""
     key = key + kind.encode()
+    if kind == "name":
+        return regex.sub(r"\w+(?=\w)", lambda m: same_format(m[0], key), text)
     if kind == "email":
         local, _, domain = text.rpartition("@")
         host, _, suffix = domain.rpartition(".")
@@ -89,8 +114,6 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     elif kind == "phone" and text[0] == "+":
         cut = next(i for i, c in enumerate(text[1:], 1) if not c.isdigit() or i == 4)
         kept, change, kept_end = text[:cut], text[cut:], ""
-    elif kind == "name":
-        kept, change, kept_end = "", text[:-1], text[-1]
     else:
         kept, change, kept_end = "", text, ""
 
@@ -109,6 +132,20 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     return kept + new + kept_end
 
 
+def find_entities(text: str) -> list[tuple[int, int, str]]:
+    """(start, end, kind) of each entity, in the order of the text."""
+    found = [(*m.span(m.lastgroup), m.lastgroup) for m in ENTITY.finditer(text)]
+    parts = {part for start, end, kind in found if kind == "name" for part in regex.split("[ -]", text[start:end])}
+    if parts:
+        found += [(*m.span(), "name") for m in MENTION.finditer(text) if m[0].capitalize() in parts]
+    apart, last = [], 0
+    for start, end, kind in sorted(found, key=lambda span: (span[0], -span[1])):
+        if start >= last:
+            apart.append((start, end, kind))
+            last = end
+    return apart
+
+
 def _replace(key: bytes) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = lru_cache(maxsize=100_000)(lambda kind, text: surrogate(kind, text, key))
@@ -116,12 +153,11 @@ def _replace(key: bytes) -> Callable:
             texts, entities = [], []
             for text in batch.column(1).to_pylist():
                 found, out, last = [], [], 0
-                for m in ENTITY.finditer(text) if text and HINT.search(text) else ():
-                    kind = m.lastgroup
-                    new = known(kind, m[kind])
-                    found.append({"kind": kind, "original": m[kind], "surrogate": new})
-                    out += [text[last:m.start(kind)], new]
-                    last = m.end(kind)
+                for start, end, kind in find_entities(text) if text and HINT.search(text) else ():
+                    new = known(kind, text[start:end])
+                    found.append({"kind": kind, "original": text[start:end], "surrogate": new})
+                    out += [text[last:start], new]
+                    last = end
                 texts.append("".join([*out, text[last:]]) if found else text)
                 entities.append(found)
             yield pa.RecordBatch.from_arrays(
