@@ -56,11 +56,20 @@ def fill(owners: list[int], counts: dict[tuple[int, int], int],
         rank = place(arc, part, 0, n, owners[arc])
         if rank < n:
             left.append((arc, part, rank, n))
+    # Among many shards some own no arc; they come after the last arc, so that their room is found too.
+    ring = owners + sorted(set(range(shards)) - set(owners))
+    # The next place that may have room; full shards are passed over once, not for every arc.
+    following = [(step + 1) % len(ring) for step in range(len(ring))]
     for arc, part, rank, n in left:
-        step = arc
+        step = following[arc]
         while rank < n:
-            step = (step + 1) % len(owners)
-            rank = place(arc, part, rank, n, owners[step])
+            full = []
+            while used[ring[step]] == room[ring[step]]:
+                full.append(step)
+                step = following[step]
+            for passed in full:
+                following[passed] = step
+            rank = place(arc, part, rank, n, ring[step])
     return placed
 
 
