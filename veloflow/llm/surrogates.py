@@ -33,7 +33,9 @@ ENTITY = regex.compile(r"""
     (?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)
   | (?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)
   | (?<![\w.])(?P<card>\d(?:[ -]?\d){12,18})(?![\w]|\.\d)
-  | (?<![\w.])(?P<phone>\+\d{1,3}(?:[ .-]?\(\d{1,4}\)|[ .-]?\d{1,4})(?:[ .-]?\d{2,4}){2,3}
+  | (?<![\w.])(?P<phone>\+\d{1,3}(?:[ .-]?\(\d{1,4}\)|[ .-]?\d{1,4})
+      # After a space, no IP address begins, and a number of 11 digits is complete.
+      (?:[.-]?\d{2,4}|[ ](?!(?:\d{1,3}\.){3}\d)(?<!\+(?:[ .()-]{0,3}\d){11,15}[ ])\d{2,4}){2,4}
       |\(\d{3}\)[ ]?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\w)
   | (?:(?<!\w)(?:Mr|Mrs|Ms|Miss|Mme|Mlle|Herr|Frau|Señora?|Sra?|Dr|Prof|Г-н|Г-жа|Господин|Госпожа)\.?[ ])
     (?P<name>\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+){0,2})
