@@ -3,9 +3,9 @@
 Known forms are assignments to password-like names, access keys and long
 hexadecimal runs.  Any other unbroken string is judged by the Shannon entropy
 of its windows, kept up to date by counts as the window slides; each character
-class has its own threshold, since its alphabet bounds the entropy.  An allow
-list keeps harmless strings (paths, repeated examples, identifiers in words)
-out of what entropy adds; known forms are always reported.
+class has its own threshold, since its alphabet bounds the entropy.  Known words
+and placeholders are taken out first, and what is left of a string is judged by
+itself; known forms are always reported.
 """
 
 from __future__ import annotations
@@ -25,15 +25,17 @@ from .words import utf8
 ASSIGN = re.compile(rb"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
 ACCESS = re.compile(rb"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(rb"[0-9a-f]{16,}")
-CANDIDATE = re.compile(rb"[A-Za-z0-9+/_=-]{20,}")
+# A name before "=" is no part of the value; at the end, "=" is padding.
+CANDIDATE = re.compile(rb"[A-Za-z0-9+/_-]{18,}={0,2}")
 KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
 # Least bits per character of a window, by character class (20 characters hold 4.32 at most).
 CLASSES = ((re.compile(rb"[0-9]+"), math.inf), (re.compile(rb"[0-9A-Fa-f]+"), 3.0),
            (re.compile(rb"[A-Za-z]+"), 4.2), (re.compile(rb"[A-Za-z0-9+/_=-]+"), 3.7))
-# Harmless strings: paths and dashed or underscored words, and placeholders.
-ALLOWED = re.compile(rb"(?:[A-Za-z]*[/_=-])*[A-Za-z]*|.*(?i:example|placeholder|xxxx|lorem|0123456789|abcdefgh).*")
+# Placeholders, and rows of the alphabet or a keyboard, which are mixed but not random.
+ALLOWED = re.compile(rb"(?i:example|placeholder|lorem|ipsum|x{4,}|0?1234567890?|qwertyuiop|asdfghjkl|zxcvbnm|abcdefgh"
+                     + b"".join(b"(?:%c" % c for c in b"ijklmnopqrstuvwxyz") + b")?" * 18 + b")")
 # c * log2(c) for the counts of a window.
 PART = [0.0, *(c * math.log2(c) for c in range(1, WINDOW + 1))]
 
@@ -54,9 +56,12 @@ def window_entropies(text: bytes, window: int = WINDOW) -> Iterator[float]:
 
 def is_random(text: bytes) -> bool:
     """Whether a window of a candidate string is as mixed as a generated secret."""
-    if ALLOWED.fullmatch(text):
-        return False
-    least = next(limit for kind, limit in CLASSES if kind.fullmatch(text))
+    text = ALLOWED.sub(b"", text)
+    # Paths and words joined by dashes are judged by their letters.
+    letters = text.translate(None, b"/_=-")
+    if letters.isalpha():
+        text = letters
+    least = next((limit for kind, limit in CLASSES if kind.fullmatch(text)), math.inf)
     return any(entropy >= least for entropy in window_entropies(text))
 
 
