@@ -7,10 +7,11 @@ production settings, and returns a digest of the operator's result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..tables import read_table
+from .bpe_stream import decode_ids, encode_texts
 from .decontaminate import find_leaks
 from .exact_dedup import duplicate_groups
 from .near_dedup import near_duplicate_groups
@@ -21,6 +22,7 @@ from .sharding import assign_shards
 from .surrogates import replace_entities
 from .token_counts import count_tokens
 from .toxicity import score_toxicity
+from .vector_clusters import cluster_vectors
 from .warc import read_archives, write_archives
 
 SHARDS = 40
@@ -101,3 +103,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_toxicity(docs, labels.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster of 40, its squared distance from the centroid, and the sums of distances."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    centroid_hash = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    sums = found.members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    # One row per cluster.
+    sums = (sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+            .join(found.centroids, "cluster")
+            .select("cluster", "cluster_inertia", "inertia", centroid_hash.alias("centroid_sha256")))
+    return found.members.join(F.broadcast(sums), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def word_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them, token by token."""
+    encoded = encode_texts(read_table(spark, data_dir, "documents"))
+    hashed = encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    decoded = decode_ids(hashed, readable=False)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
