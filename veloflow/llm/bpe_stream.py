@@ -34,6 +34,7 @@ WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 NORMAL_FORMS = ["NFC", "Replace", "Lowercase"]
 
 WINDOW = 4  # in units of the lookahead
+SHORT_WORD = 48  # symbols up to which looking at all pairs again is faster than a queue
 CHARACTERS_AT_ONCE = 1 << 20
 ROWS_AT_ONCE = 512
 
@@ -73,27 +74,45 @@ class Transducer:
         self.length = {vocabulary[s]: n for s, n in length.items()}
         self.inner = {s: vocabulary[s] for s in symbols}
         self.final = {s: vocabulary[s + end] for s in symbols}
-        self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(merges)}
+        self.merged = [vocabulary[a + b] for a, b in merges]
+        self.ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(merges)}
 
     def merge(self, ids: list[int]) -> list[int]:
         """``ids`` after all merges, lowest rank first, equal ones from the left."""
-        merges, end = self.merges, len(ids)
-        queue = [(*merges[pair], at, pair) for at, pair in enumerate(zip(ids, ids[1:])) if pair in merges]
+        if len(ids) > SHORT_WORD:
+            return self._merge_long(ids)
+        rank_of, none = self.ranks.get, len(self.merged)
+        # By symbol, the rank of its pair with the next one.
+        ranks = [rank_of(pair, none) for pair in zip(ids, ids[1:])] + [none]
+        while (lowest := min(ranks)) < none:
+            at = ranks.index(lowest)
+            ids[at:at + 2] = [self.merged[lowest]]
+            del ranks[at]
+            ranks[at] = rank_of((ids[at], ids[at + 1]), none) if at + 1 < len(ids) else none
+            if at:
+                ranks[at - 1] = rank_of((ids[at - 1], ids[at]), none)
+        return ids
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same with a queue of pairs, so that each merge looks only at its neighbours."""
+        ranks, end = self.ranks, len(ids)
+        queue = [(ranks[pair], at) for at, pair in enumerate(zip(ids, ids[1:])) if pair in ranks]
         heapify(queue)
         after, before = list(range(1, end + 1)), list(range(-1, end))
         while queue:
-            _, merged, at, pair = heappop(queue)
+            rank, at = heappop(queue)
             right = after[at]
-            if right == end or (ids[at], ids[right]) != pair:
+            if right == end or ranks.get((ids[at], ids[right])) != rank:
                 continue
-            ids[at], ids[right] = merged, None
+            merged = ids[at] = self.merged[rank]
+            ids[right] = None
             right = after[at] = after[right]
             before[right] = at
-            if right < end and (pair := (merged, ids[right])) in merges:
-                heappush(queue, (*merges[pair], at, pair))
+            if right < end and (rank := ranks.get((merged, ids[right]))) is not None:
+                heappush(queue, (rank, at))
             left = before[at]
-            if left >= 0 and (pair := (ids[left], merged)) in merges:
-                heappush(queue, (*merges[pair], left, pair))
+            if left >= 0 and (rank := ranks.get((ids[left], merged))) is not None:
+                heappush(queue, (rank, left))
         return [i for i in ids if i is not None]
 
     def encode(self, word: str) -> Iterator[int]:
@@ -149,7 +168,7 @@ class Encoder:
     def _ids(self, symbols: str) -> bytes:
         found = self.known_symbols.get(symbols)
         if found is None:
-            found = np.fromiter(self.transducer.encode(symbols), "<u4").tobytes()
+            found = np.array(list(self.transducer.encode(symbols)), "<u4").tobytes()
             self.known_symbols[symbols] = found
         return found
 
