@@ -5,7 +5,7 @@ import pytest
 
 from veloflow.session import build_session
 
-TABLES = ("rides", "ride_history", "trip_archives", "load_runs")
+TABLES = ("rides", "ride_history", "trip_archives", "load_runs", "station_docks")
 
 
 @pytest.fixture(scope="session")

@@ -14,8 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from . import tables
-from .operators import (attributes, concurrency, durations, graph, merge, models, quality,
-                        reports, routes, sketches, stations, trends)
+from .operators import (attributes, concurrency, demand_shifts, durations, graph, merge, models, nearest,
+                        quality, rebalancing, reports, routes, sketches, station_master, stations, trends)
 from .plans import incremental, loader, run_log, upsert
 from .schema import fact_projection
 from .session import saved, work_dir
@@ -134,6 +134,35 @@ def station_inactive_gaps(spark, data_dir):
     return stations.station_inactive_gaps(_history(spark, data_dir))
 
 
+def dockless_nearest_station(spark, data_dir):
+    return nearest.dockless_nearest_station(_history(spark, data_dir), tables.station_docks(spark, data_dir))
+
+
+def station_name_history(spark, data_dir):
+    return station_master.station_name_history(_history(spark, data_dir))
+
+
+def weekly_trips_by_station_master(spark, data_dir):
+    return station_master.weekly_trips_by_station_master(_history(spark, data_dir))
+
+
+def station_demand_shifts(spark, data_dir):
+    return demand_shifts.station_demand_shifts(_history(spark, data_dir))
+
+
+# Rebalancing
+def station_rebalancing_needs(spark, data_dir):
+    return rebalancing.station_rebalancing_needs(_history(spark, data_dir), tables.station_docks(spark, data_dir))
+
+
+def station_opening_stock(spark, data_dir):
+    return rebalancing.station_opening_stock(_history(spark, data_dir), tables.station_docks(spark, data_dir))
+
+
+def nightly_rebalancing_plan(spark, data_dir):
+    return rebalancing.nightly_rebalancing_plan(_history(spark, data_dir), tables.station_docks(spark, data_dir))
+
+
 def od_flows_monthly(spark, data_dir):
     return routes.od_flows_monthly(_history(spark, data_dir))
 

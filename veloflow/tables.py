@@ -2,8 +2,8 @@
 
 A data folder holds one Parquet file or folder per table: ``rides`` (staged
 monthly trip records with their ``source_file``), ``ride_history`` (the loaded
-trip table), ``trip_archives`` (fetched monthly ZIP archives) and
-``load_runs`` (the loader's run log).
+trip table), ``trip_archives`` (fetched monthly ZIP archives), ``load_runs``
+(the loader's run log) and ``station_docks`` (dock counts and sites).
 """
 
 from __future__ import annotations
@@ -46,3 +46,7 @@ def trip_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "load_runs")
+
+
+def station_docks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "station_docks")
