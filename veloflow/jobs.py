@@ -1,8 +1,9 @@
 """Jobs: each binds one operator to the tables of a data folder.
 
 Every function takes ``(spark, data_dir)``, reads the tables it needs from
-``data_dir`` and returns the result DataFrame without collecting it.  Jobs
-that write tables work in a new folder under the session's checkpoint folder.
+``data_dir`` and returns the result DataFrame without collecting it.  Loads also
+take the catalog name of the trip table they add to.  Jobs that write tables
+work in a new folder under the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from . import tables
 from .operators import (attributes, concurrency, demand_shifts, durations, graph, merge, models, nearest,
                         quality, rebalancing, reports, routes, sketches, station_master, stations, trends)
-from .plans import incremental, loader, run_log, upsert
+from .plans import incremental, loader, monthly, run_log, upsert
 from .schema import fact_projection
 from .session import saved, work_dir
 from .sources import archives as _arch
@@ -285,31 +286,31 @@ def scan_trips_window(spark, data_dir, start_day="2023-06-01", end_day="2023-06-
     return fact_table.trips_in_days(_history(spark, data_dir), start_day, end_day, station_id)
 
 
-def merge_new_rides(spark, data_dir):
-    table = trip_table_from_history(spark, data_dir, "trips")
+# Loads onto an existing trip table, given by its catalog name.
+def merge_new_rides(spark, data_dir, table):
     inserted = saved(merge.insert_only_merge(spark.table(table), _rides(spark, data_dir)), "inserted")
     fact_table.append_trips(inserted, table)
     return inserted
 
 
-def upsert_latest_rides(spark, data_dir):
-    table = trip_table_from_history(spark, data_dir, "trips")
+def upsert_latest_rides(spark, data_dir, table):
     upsert.upsert_latest_rides(spark, table, _rides(spark, data_dir), work_dir(spark, "upsert"))
     return spark.table(table)
 
 
+def monthly_load_summary(spark, data_dir, table):
+    return monthly.monthly_load_summary(spark, table, _rides(spark, data_dir))
+
+
 def publish_report_views(spark, data_dir):
     table = _table_name("trips")
     spark.catalog.createTable(table, tables.table_path(data_dir, "ride_history"), "parquet")
     return reports.publish_report_views(spark, table)
 
 
-def ingest_month(spark, data_dir, run_date=_dt.date(2026, 12, 15)):
-    table = trip_table_from_history(spark, data_dir, "trips")
-    # The new table holds exactly the rows of ride_history, whose single file is
-    # cheaper to scan for known ids than the table's many day folders.
+def ingest_month(spark, data_dir, table, run_date=_dt.date(2026, 12, 15)):
     return loader.ingest_month(spark, tables.trip_archives(spark, data_dir), run_date, table,
-                               work_dir(spark, "landing"), known=_history(spark, data_dir))
+                               work_dir(spark, "landing"))
 
 
 def backfill_months(spark, data_dir, first_run=_dt.date(2020, 5, 15),
@@ -320,8 +321,7 @@ def backfill_months(spark, data_dir, first_run=_dt.date(2020, 5, 15),
                            table, work_dir(spark, "landing"))
 
 
-def resume_backfill(spark, data_dir, last_run=_dt.date(2026, 12, 15)):
-    table = trip_table_from_history(spark, data_dir, "trips")
+def resume_backfill(spark, data_dir, table, last_run=_dt.date(2026, 12, 15)):
     log = _table_name("load_runs")
     runs = tables.load_runs(spark, data_dir)
     runs.write.option("path", work_dir(spark, "run-log")).saveAsTable(log)
@@ -353,8 +353,7 @@ def missing_months(spark, data_dir, first_month="2020-04", last_month="2026-11")
 # Incremental report and concurrency
 # ---------------------------------------------------------------------------
 
-def incremental_daily_report(spark, data_dir):
-    table = trip_table_from_history(spark, data_dir, "trips")
+def incremental_daily_report(spark, data_dir, table):
     location = work_dir(spark, "daily-report")
     report = incremental.create_report(spark, table, _table_name("daily_report"), location)
     return incremental.merge_files_with_report(spark, table, report, location,

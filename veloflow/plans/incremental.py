@@ -78,8 +78,9 @@ def merge_files_with_report(spark: SparkSession, table: str, report: str, locati
                             staged: DataFrame, file_col: str = "source_file") -> DataFrame:
     """Apply staged files in file-name order to ``table``, appending each file's new
     rows and updating the report table after each file.  Returns the report."""
+    # One folder per file, so that each step reads only its own rows.
     inserted = saved(first_delivery(staged, spark.table(table), file_col).select(
-        *TRIP_COLUMNS, started_date().alias("started_date"), file_col), "inserted")
+        *TRIP_COLUMNS, started_date().alias("started_date"), file_col), "inserted", by=file_col)
     files = sorted(r[0] for r in staged.select(file_col).distinct().collect())
     sizes = {r[0]: r[1] for r in inserted.groupBy(file_col).count().collect()}
     for f in files:

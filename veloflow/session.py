@@ -61,14 +61,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/veloflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """Write ``df`` to the session's shared work folder and read it back.
 
     This cuts the lineage, so a lost executor repeats no finished step, and
-    later reads take only the columns they need.
+    later reads take only the columns they need.  With ``by``, rows of each of
+    its values lie in a folder of their own.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    writer = df.repartition(by).write.partitionBy(by) if by else df.write
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

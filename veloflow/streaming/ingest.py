@@ -99,7 +99,9 @@ def missing_rows(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return saved(rows.select(*FACT_COLUMNS).exceptAll(added), "missing-rows")
 
 
-def _insert_writer(table: str, inserts: str):
+def _insert_writer(table: str, inserts: str, readers: SparkSession | None = None):
+    """``foreachBatch`` function; ``readers`` is the session whose views must see each batch at once,
+    since batches run in a session of their own."""
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         folder = complete_batches(inserts).get(epoch_id)
@@ -109,6 +111,8 @@ def _insert_writer(table: str, inserts: str):
             folder = save_batch(batch, epoch_id, table, inserts)
             rows = spark.read.schema(INSERT_SCHEMA).parquet(f"{folder}/rows")
         append_trips(rows, table)
+        if readers:
+            readers.catalog.refreshTable(table)
     return write
 
 
@@ -124,7 +128,7 @@ def stream_ingest(spark: SparkSession, folder: str, table: str, inserts: str | N
     checkpoint = checkpoint or f"{root}/checkpoint"
     make_dirs(inserts)
     writer = (staged_file_stream(spark, folder, max_files).writeStream
-              .foreachBatch(_insert_writer(table, inserts))
+              .foreachBatch(_insert_writer(table, inserts, spark))
               .option("checkpointLocation", checkpoint))
     run_to_end(writer)
     return read_inserts(spark, inserts)
