@@ -103,3 +103,12 @@ def test_sample_does_not_depend_on_how_rows_are_split(spark, small_dir):
     first, second = (sorted(map(tuple, sketches.stratified_sample(df, 0.2).collect()), key=repr)
                      for df in (history, history.repartition(5)))
     assert first and first == second
+
+
+def test_copies_of_a_row_are_drawn_one_by_one(spark):
+    rows = spark.range(20).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5000)))).select(
+        (F.col("id") % 10).alias("ride"))
+    samples = [{r.ride: r["count"] for r in sketches.stratified_sample(df, 0.1, 3).groupBy("ride").count().collect()}
+               for df in (rows, rows.repartition(7))]
+    assert samples[0] == samples[1] and len(samples[0]) == 10
+    assert all(abs(n - 1000) < 4 * math.sqrt(900) for n in samples[0].values())

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from . import tables
 from .operators import (attributes, concurrency, demand_shifts, durations, graph, merge, models, nearest,
                         quality, rebalancing, reports, routes, sketches, station_master, stations, trends)
-from .plans import incremental, loader, monthly, run_log, upsert
+from .plans import daily_usage, incremental, loader, monthly, run_log, upsert
 from .schema import fact_projection
 from .session import saved, work_dir
 from .sources import archives as _arch
@@ -360,6 +360,14 @@ def incremental_daily_report(spark, data_dir, table):
                                                _rides(spark, data_dir))
 
 
+def rolling_28day_usage(spark, data_dir):
+    """Daily summaries of the loaded trips, then of the staged ones they lack, and all windows from them."""
+    trips, location = _history(spark, data_dir), work_dir(spark, "daily-usage")
+    usage = daily_usage.create_daily_usage(spark, _table_name("daily_usage"), location, trips)
+    daily_usage.add_trips(spark, usage, location, merge.insert_only_merge(trips, _rides(spark, data_dir)))
+    return daily_usage.rolling_usage(spark, usage)
+
+
 def peak_concurrent_rides(spark, data_dir):
     return concurrency.peak_concurrent_rides(_history(spark, data_dir))
 

@@ -13,10 +13,12 @@ split and a summary of bounded size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import month_of, trip_minutes, week_start
+from ..session import saved
+from .sizing import bounded_broadcast
 
 QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
@@ -75,13 +77,27 @@ def approx_heavy_hitter_routes(trips: DataFrame, share: float = 0.01) -> DataFra
 def stratified_sample(trips: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Keep each row with probability ``fraction``; ``weight`` scales back up.
 
-    A hash of the seed and the row's values decides, so every stratum (month and
-    customer type) is sampled at the stated fraction, and the same seed draws
-    the same rows however the input is split.  Whole-row repeats go together.
+    A hash of the seed, the row's values and the number of its copy decides, so
+    every stratum (month and customer type) is sampled at the stated fraction,
+    equal rows are drawn one by one, and the same seed draws the same rows
+    however the input is split.  Only row hashes are shuffled, and rows that
+    repeat, which are counted before their copies are numbered.
     """
-    steps = 1 << 40
-    draw = F.pmod(F.xxhash64(F.lit(seed), *trips.columns), F.lit(steps))
-    return trips.where(draw < F.lit(int(fraction * steps))).withColumn("weight", F.lit(1.0 / fraction))
+    columns, steps = trips.columns, 1 << 40
+
+    def drawn(copy: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), copy, *columns), F.lit(steps)) < int(fraction * steps)
+
+    hashed = trips.withColumn("_row", F.xxhash64(*columns))
+    repeated = saved(hashed.groupBy("_row").count().where("count > 1").select("_row"), "repeated-rows")
+    known = bounded_broadcast(repeated)
+    single = hashed.join(known, "_row", "left_anti").where(drawn(F.lit(0).cast("long")))
+    # Copies are numbered in blocks, so that no row holds a long list.
+    counted = hashed.join(known, "_row", "left_semi").groupBy(*columns).count()
+    blocks = counted.withColumn("_first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("count") - 1, F.lit(4096))))
+    last = F.least(F.col("_first") + 4095, F.col("count") - 1)
+    copies = blocks.withColumn("_copy", F.explode(F.sequence("_first", last))).where(drawn(F.col("_copy")))
+    return single.select(*columns).unionByName(copies.select(*columns)).withColumn("weight", F.lit(1.0 / fraction))
 
 
 APPROX_DISTINCT_ROUTES_WEEKLY_SQL = """
