@@ -14,7 +14,6 @@ every executor, without a shared table; ``surrogate_collisions`` checks that.
 from __future__ import annotations
 
 import hashlib
-import hmac
 import ipaddress
 import math
 import unicodedata
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from ..session import ship_package
 
 ENTITY = regex.compile(r"""
-    (?P<email>[\w.%+-]+@[\w-]+(?:\.[\w-]+)+)
+    (?<![\w.%+-])(?P<email>[\w.%+-]++@[\w-]+(?:\.[\w-]+)+)
   | (?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)
   | (?<![\w.])(?P<card>\d(?:[ -]?\d){12,18})(?![\w]|\.\d)
   | (?<![\w.])(?P<phone>\+\d{1,3}(?:[ .-]?\(\d{1,4}\)|[ .-]?\d{1,4})
@@ -50,6 +49,8 @@ ALPHABETS = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóú", "äö
              "ãõåæøœëïýÿ", "ąęėįųůűőāēīōū", "ñçłśźżćńšžčřďťňğşțșľ",
              "аеиоуэюя", "бвгджзклмнпрстфхцчшщ", "ёыіїєў", "йґђћќѓџњљј", "ъь",
              "αεηιουω", "άέήίόύώ", "βγδζθκλμνξπρστφχψ")
+# Characters permuted at once.
+PIECE = 256
 PLACE = {c: (alphabet, i) for alphabet in ALPHABETS for i, c in enumerate(alphabet)}
 
 
@@ -73,15 +74,20 @@ def permute(value: int, size: int, key: bytes, back: bool = False) -> int:
     while True:
         left, right = (value & mask, value >> half) if back else (value >> half, value & mask)
         for step in reversed(range(6)) if back else range(6):
-            seal = hmac.digest(key, b"%d/%d/%d" % (size, step, right), hashlib.sha256)
-            left, right = right, left ^ int.from_bytes(seal[:half // 8 + 1], "big") & mask
+            seal = hashlib.shake_256(b"%x/%x/%x/%x/" % (len(key), size, step, right) + key).digest(half // 8 + 1)
+            left, right = right, left ^ int.from_bytes(seal, "big") & mask
         value = right << half | left if back else left << half | right
         if value < size:
             return value
 
 
 def same_format(text: str, key: bytes) -> str:
-    """Permute ``text`` among the strings with the same kind of character at each place."""
+    """Permute ``text`` among the strings with the same kind of character at each place.
+
+    Very long texts are permuted piece by piece.
+    """
+    if len(text) > PIECE:
+        return "".join(same_format(text[i:i + PIECE], b"%s/%d/" % (key, i)) for i in range(0, len(text), PIECE))
     places = [PLACE.get(c.lower()) for c in text]
     size, value = 1, 0
     for place in filter(None, places):
@@ -104,6 +110,11 @@ def luhn_valid(text: str) -> bool:
     return sum(digits[0::2] + [sum(divmod(2 * d, 10)) for d in digits[1::2]]) % 10 == 0
 
 
+def plain_address(text: str) -> bool:
+    """Whether an IPv4 address is written in ASCII digits without leading zeros."""
+    return text.isascii() and all(str(int(part)) == part for part in text.split("."))
+
+
 def surrogate(kind: str, text: str, key: bytes) -> str:
     """The replacement of one entity, unique to it within its kind."""
     key = key + kind.encode()
@@ -120,10 +131,12 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         kept, change, kept_end = "", text, ""
 
     def fits(new: str) -> bool:
+        if kind == "ip":
+            return plain_address(new) == plain_address(text)
         return kind != "card" or luhn_valid(new) == luhn_valid(text)
 
     def step(old: str) -> str:
-        if kind == "ip":
+        if kind == "ip" and plain_address(text):
             number = int(ipaddress.IPv4Address(old))
             return str(ipaddress.IPv4Address(permute(number, 1 << 32, key)))
         return same_format(old, key)

@@ -15,6 +15,8 @@ from ..storage import filesystem
 # How byte-level BPE tokenizers split a text before merging.
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Runs of white space that only the tokenizer itself can take.
+LONG_SPACE = re.compile(r"\s{4096}")
 # Pre-tokens a task remembers before it starts afresh.
 REMEMBERED = 500_000
 
@@ -86,6 +88,7 @@ class TokenIds:
         self.fast = tiktoken.Encoding("plain", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
-        if is_latin(text) and not (self.special and self.special.search(text)):
+        special = self.special and self.special.search(text) or len(text) > 4096 and LONG_SPACE.search(text)
+        if is_latin(text) and not special:
             return self.fast.encode_ordinary(text)
         return self.tokenizer.encode(text, add_special_tokens=False).ids
