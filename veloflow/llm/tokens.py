@@ -15,8 +15,8 @@ from ..storage import filesystem
 # How byte-level BPE tokenizers split a text before merging.
 PRE_TOKEN = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Runs of white space that only the tokenizer itself can take.
-LONG_SPACE = re.compile(r"\s{4096}")
+# Twice as much white space in a row goes to the tokenizer itself; the faster encoder fails on very long runs.
+SPACE_BLOCK = 2048
 # Pre-tokens a task remembers before it starts afresh.
 REMEMBERED = 500_000
 
@@ -48,6 +48,11 @@ def is_latin(text: str) -> bool:
     return True
 
 
+def has_long_space(text: str) -> bool:
+    """Whether one of the text's blocks is all white space, as in every run of two blocks' length."""
+    return any(text[i:i + SPACE_BLOCK].isspace() for i in range(0, len(text), SPACE_BLOCK))
+
+
 class PreTokens:
     """Pre-tokens of texts exactly as the tokenizer cuts them, special tokens included."""
 
@@ -88,7 +93,6 @@ class TokenIds:
         self.fast = tiktoken.Encoding("plain", pat_str=PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
-        special = self.special and self.special.search(text) or len(text) > 4096 and LONG_SPACE.search(text)
-        if is_latin(text) and not special:
+        if is_latin(text) and not (self.special and self.special.search(text)) and not has_long_space(text):
             return self.fast.encode_ordinary(text)
         return self.tokenizer.encode(text, add_special_tokens=False).ids
