@@ -1,12 +1,16 @@
 """Made-up texts of a kind that once stopped or stalled a job."""
 
+import hashlib
 import os
 import time
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from veloflow.llm import surrogates, tokens
+from veloflow.llm import secrets, surrogates, tokens, toxicity
 
 KEY = b"key"
 
@@ -54,3 +58,47 @@ def test_long_runs_of_spaces_are_encoded():
     library, ids = Tokenizer.from_str(definition), tokens.TokenIds(definition)
     for text in (" " * 1_000_000, "word" + " \n" * 300_000 + "word", " " * 4095 + "x"):
         assert ids.encode(text) == library.encode(text, add_special_tokens=False).ids
+
+
+def timed(call, *args):
+    started = time.monotonic()
+    found = call(*args)
+    assert time.monotonic() - started < 20
+    return found
+
+
+def test_random_strings_of_eighteen_characters_are_found():
+    # A made-up key.
+    for length in (18, 19, 24):
+        key = b"Zk3vQ9xL2mT7bR5wY8cH4nJ6"[:length]
+        assert secrets.find_secrets(b"blob " + key + b" here") == [(5, 3, 5 + length)]
+    assert secrets.find_secrets(b"a photosynthetically internationalised the_quick-brown/fox") == []
+
+
+def test_texts_full_of_hashes_are_scanned_in_order():
+    hashes = [hashlib.md5(str(i).encode()).hexdigest() for i in range(20_000)]
+    text = "é " + " ".join(hashes)
+    batch = pa.RecordBatch.from_pydict({"id": [1], "text": [text]})
+    spans = timed(next, secrets._scan(iter([batch])))["spans"][0].as_py()
+    assert [text[s["start"]:s["end"]] for s in spans] == hashes
+
+
+@pytest.fixture(scope="module")
+def score():
+    # A made-up insult that the lexicon knows, and a language model without preferences.
+    bits = np.full((toxicity.CODES,) * 3, 5.0)
+    run = toxicity._score(SimpleNamespace(value=(bits, {"blorgish$": 0.9})))
+    return lambda text: next(run(iter([pa.RecordBatch.from_pydict({"id": [1], "text": [text]})])))["score"][0].as_py()
+
+
+def test_insults_are_found_anywhere_in_a_chain_of_words(score):
+    harmless = "garden-flower-table-window-kitchen-summer-picture"
+    for text in (f"bl0rgish-{harmless}", f"{harmless}-bl0rgish", f"{harmless}/b1orgi$h_{harmless}", "b-l-o-r-g-i-s-h"):
+        assert score(text) > 0.7
+    assert score(harmless) < 0.1
+
+
+@pytest.mark.parametrize("text", ["a" * 1_000_000, "a1" * 500_000, " " * 1_000_000, "#" * 1_000_000, "0f-" * 300_000])
+def test_megabytes_without_words_are_scored_and_scanned_in_seconds(score, text):
+    assert timed(score, text) < 0.1
+    assert all(kind == 2 for _, kind, _ in timed(secrets.find_secrets, text.encode()))

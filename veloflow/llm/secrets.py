@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +31,9 @@ HEX = re.compile(rb"[0-9a-f]{16,}")
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_-]{18,}={0,2}")
 KINDS = ("assign", "access", "hex", "entropy")
 
-WINDOW = 20
-# Least bits per character of a window, by character class (20 characters hold 4.32 at most).
+WINDOW, SHORTEST = 20, 18
+# Least bits per character of a window, by character class (20 characters hold 4.32 at most,
+# and the limits of shorter strings, which are one window, are lower in proportion).
 CLASSES = ((re.compile(rb"[0-9]+"), math.inf), (re.compile(rb"[0-9A-Fa-f]+"), 3.0),
            (re.compile(rb"[A-Za-z]+"), 4.2), (re.compile(rb"[A-Za-z0-9+/_=-]+"), 3.7))
 # Placeholders, and rows of the alphabet or a keyboard, which are mixed but not random.
@@ -61,8 +64,12 @@ def is_random(text: bytes) -> bool:
     letters = text.translate(None, b"/_=-")
     if letters.isalpha():
         text = letters
+    if len(text) < SHORTEST:
+        return False
+    window = min(WINDOW, len(text))
     least = next((limit for kind, limit in CLASSES if kind.fullmatch(text)), math.inf)
-    return any(entropy >= least for entropy in window_entropies(text))
+    least *= math.log2(window) / math.log2(WINDOW)
+    return any(entropy >= least for entropy in window_entropies(text, window))
 
 
 def find_secrets(text: bytes) -> list[tuple[int, int, int]]:
@@ -70,20 +77,34 @@ def find_secrets(text: bytes) -> list[tuple[int, int, int]]:
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    # Known forms as stretches that don't overlap: the last one before a candidate's end tells whether any meets it.
+    known: list[list[int]] = []
+    for start, _, end in sorted(spans):
+        if known and start < known[-1][1]:
+            known[-1][1] = max(known[-1][1], end)
+        else:
+            known.append([start, end])
     for m in CANDIDATE.finditer(text):
-        if is_random(m[0]) and not any(s < m.end() and m.start() < e for s, _, e in spans):
+        before = bisect_right(known, [m.end() - 1, len(text) + 1]) - 1
+        if (before < 0 or known[before][1] <= m.start()) and is_random(m[0]):
             spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 
 
+def characters_at(text: bytes, positions: np.ndarray) -> np.ndarray:
+    """Positions in a UTF-8 text counted in characters instead of bytes."""
+    following = np.flatnonzero((np.frombuffer(text, dtype=np.uint8) & 0xC0) == 0x80)
+    return positions - np.searchsorted(following, positions)
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for text in utf8(batch.column(1)):
             found = find_secrets(text) if text else []
             if found and not text.isascii():
-                at = lambda i: len(text[:i].decode())
-                found = [(at(a), k, at(b)) for a, k, b in found]
+                starts, kinds, ends = np.array(found).T
+                found = zip(*(c.tolist() for c in (characters_at(text, starts), kinds, characters_at(text, ends))))
             rows.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in found])
         spans = pa.array(rows, pa.list_(pa.struct(
             [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))

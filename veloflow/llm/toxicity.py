@@ -39,8 +39,12 @@ AFTER = BEFORE + "@!|+(€"
 REPEATED = re.compile(r"(.)\1+")
 SPACED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 
-# Longer strings are no words, however often their letters are repeated.
+# Signs that divide words and stand for no letter.
+BETWEEN = re.compile(r"[^\w%s]+|_+" % re.escape("".join(sign for sign in LEET if not sign.isalnum())))
+# Of a longer string without such signs, so many runs of a character are read: the
+# lexicon knows it by its beginning, if at all.
 LONGEST = 40
+BEGINNING = re.compile(r"(?:(.)\1*){1,%d}" % LONGEST)
 
 # Letter codes of the language model: 0 is a word's edge, 1-26 are a-z, others share the rest.
 CODES = 32
@@ -144,7 +148,12 @@ class Restorer:
             return inner
         # The lattice reads three or more of a character alike.
         short = REPEATED.sub(lambda m: m[0][:3], inner)
-        return inner if len(REPEATED.sub(r"\1", short)) > LONGEST else self.restored(short)
+        return self.restored(BEGINNING.match(short)[0])
+
+    def words(self, token: str) -> set[str]:
+        """The word that a token is, and those that dashes or other signs in it divide."""
+        parts = BETWEEN.split(token)
+        return {self.word(token), *(self.word(p) for p in set(parts) if len(p) >= min(STEMS) and len(parts) > 1)}
 
     def spaced(self, text: str, longest: int) -> Iterator[list[str]]:
         """Lexicon entries in words written with a space after every letter, for each place where one may begin.
@@ -172,7 +181,7 @@ def _training_entries(bits) -> Callable:
         restorer, counts = Restorer(bits.value), (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
-                words = {restorer.word(t) for t in set(text.lower().split())}
+                words = {w for t in set(text.lower().split()) for w in restorer.words(t)}
                 counts[toxic].update({e for w in words for e in entries(w)})
         rows = [(e, counts[0][e], counts[1][e]) for e in counts[1]]
         rows += [(e, n, 0) for e, n in counts[0].items() if e not in counts[1]]
@@ -191,12 +200,12 @@ def _contexts(model) -> Callable:
             found = set()
             for text, toxic in zip(*(c.to_pylist() for c in batch.columns)):
                 tokens = ["", *text.lower().split(), ""]
-                own = {t: [e for e in entries(restorer.word(t)) if e in candidates] for t in set(tokens)}
+                own = {t: [(e, w) for w in restorer.words(t) for e in entries(w) if e in candidates]
+                       for t in set(tokens)}
                 for before, token, after in zip(tokens, tokens[1:], tokens[2:]):
                     if own[token]:
                         around = zlib.crc32(f"{before} {token} {after}".encode())
-                        word = restorer.word(token)
-                        found.update((entry, word, around, toxic) for entry in own[token])
+                        found.update((entry, word, around, toxic) for entry, word in own[token])
             entry, word, around, toxic = zip(*found) if found else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(entry, pa.string()), pa.array(word, pa.string()), pa.array(around, pa.int64()),
@@ -280,7 +289,7 @@ def _score(model) -> Callable:
                 distinct = set(tokens)
                 for token in distinct:
                     if token not in known:
-                        known[token] = precision(entries(restorer.word(token)))
+                        known[token] = max(precision(entries(w)) for w in restorer.words(token))
                 shares = [known[t] for t in distinct if known[t]]
                 if sum(len(t) == 1 for t in tokens) > 3:
                     shares += [precision(e) for e in restorer.spaced(text, longest)]
