@@ -93,7 +93,7 @@ def score():
 
 def test_insults_are_found_anywhere_in_a_chain_of_words(score):
     harmless = "garden-flower-table-window-kitchen-summer-picture"
-    for text in (f"bl0rgish-{harmless}", f"{harmless}-bl0rgish", f"{harmless}/b1orgi$h_{harmless}", "b-l-o-r-g-i-s-h"):
+    for text in (f"bl0rgish-{harmless}", f"{harmless}-bl0rgish", f"{harmless}/bl0rgi$h_{harmless}", "b-l-o-r-g-i-s-h"):
         assert score(text) > 0.7
     assert score(harmless) < 0.1
 

@@ -8,13 +8,15 @@ reaches a threshold, and form groups over these links.
    minhashes each.  Every pair of one key from either collection is the key of
    one hash table, so 2n keys give n * n tables.
 3. The rows of all tables are sorted by key, further minhashes and id, spread
-   evenly over tasks by range, so that no key has to fit into one task.
-   Neighbours with the same key and similar sketches become candidates: at most
-   a few per row, never all pairs of a bucket.
-4. Candidates connect documents into families.  Within a family, full shingle
-   sets are compared until its exact groups are known: a document that belongs
-   to the family's largest group is never compared with others of that group.
-   Large families are dealt out in blocks of bounded size.
+   evenly over tasks by range, so that no key has to fit into one task.  Each row
+   is compared with the next ones until it meets one with a similar sketch or has
+   met all that share its key and further minhashes.
+4. Such candidates connect documents into families.  Sketches are long enough to
+   keep documents apart that only share a part, such as a licence text.  Within a
+   family, full shingle sets are compared until its exact groups are known: a
+   document that belongs to the largest group is never compared with others of
+   it, and in a family of many, only sets that share a rare shingle are compared,
+   as all similar ones do.  Large families are dealt out in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -35,9 +37,12 @@ from .words import Shingler, mix, utf8
 
 # Chance of missing a link at the threshold in all tables.
 MISS = 1e-4
-# Minhashes that may differ between the sketches of candidates, of SKETCHED, and
-# how many following rows each row is compared with.
-SKETCHED, DIFFERING, NEIGHBOURS = 32, 13, 3
+# Minhashes in a sketch, which holds one bit of each.
+SKETCHED = 192
+# Following rows of its key that each row is compared with in any case.
+NEIGHBOURS = 3
+# Sets from which on only those that share a rare shingle are compared.
+MANY = 32
 # Shingles of documents that one task compares at a time.
 BLOCK_SHINGLES = 2_000_000
 
@@ -47,9 +52,20 @@ def table_keys(similarity: float) -> int:
     return max(8, math.ceil(math.log(MISS / 2) / math.log(1 - similarity ** 2)))
 
 
+def differing_bits(similarity: float) -> int:
+    """Bits in which the sketches of two sets of that similarity differ, but for a chance of ``MISS / 2``."""
+    chance, below = (1 - similarity) / 2, 0.0
+    for bits in range(SKETCHED):
+        below += math.comb(SKETCHED, bits) * chance ** bits * (1 - chance) ** (SKETCHED - bits)
+        if below >= 1 - MISS / 2:
+            return bits
+    return SKETCHED
+
+
 def describe(size: int, keys: int) -> Callable:
     """Arrow function: id, set size, hash of the set, its 2 * keys keys and a sketch."""
-    factors = (mix(np.arange(1, 4 * keys + 1, dtype=np.uint64)) | np.uint64(1))[:, None]
+    functions = max(4 * keys, SKETCHED)
+    factors = (mix(np.arange(1, functions + 1, dtype=np.uint64)) | np.uint64(1))[:, None]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(size)
@@ -61,17 +77,16 @@ def describe(size: int, keys: int) -> Callable:
                 if doc is None or not len(shingles):
                     sets.append(None), bands.append(None), sketches.append(None)
                     continue
-                least = np.full(4 * keys, np.iinfo(np.uint64).max, dtype=np.uint64)
-                for i in range(0, len(shingles), 4096):
-                    np.minimum(least, (shingles[i:i + 4096] * factors).min(axis=1), out=least)
+                least = np.full(functions, np.iinfo(np.uint64).max, dtype=np.uint64)
+                for i in range(0, len(shingles), 512):
+                    np.minimum(least, (shingles[i:i + 512] * factors).min(axis=1), out=least)
                 sets.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                bands.append(mix(least[0::2] + mix(least[1::2])).view(np.int64))
-                two_bits = mix(least[:SKETCHED]) >> np.uint64(62)
-                sketches.append(int(np.bitwise_or.reduce(
-                    two_bits << np.arange(0, 64, 2, dtype=np.uint64)).astype(np.int64)))
+                bands.append(mix(least[0:4 * keys:2] + mix(least[1:4 * keys:2])).view(np.int64))
+                bits = mix(least[:SKETCHED]) >> np.uint64(63)
+                sketches.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.int64())],
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
                 names=["id", "n_shingles", "set_hash", "keys", "sketch"])
     return run
 
@@ -92,34 +107,80 @@ def least_labels(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nd
         label = new
 
 
-def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate links among sorted table rows, reduced to one per document and task."""
-    found, last = [np.empty((0, 2), dtype=np.int64)], np.empty((4, 0), dtype=np.int64)
-    for batch in batches:
-        rows = np.concatenate([last, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
-        key, _, sketch, doc = rows
-        for step in range(1, NEIGHBOURS + 1):
-            near = np.flatnonzero(key[step:] == key[:-step])
-            unlike = (sketch[near] ^ sketch[near + step]).view(np.uint64)
-            unlike = (unlike | unlike >> np.uint64(1)) & np.uint64(0x5555555555555555)
-            near = near[np.bitwise_count(unlike) <= DIFFERING]
-            found.append(np.stack([doc[near], doc[near + step]], axis=1))
-        last = rows[:, -NEIGHBOURS:]
-        if sum(map(len, found)) > 1_000_000:
-            found = [np.stack(least_labels(*np.concatenate(found).T), axis=1)]
-    nodes, roots = least_labels(*np.concatenate(found).T)
-    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(roots)], names=["a", "b"])
+def candidate_links(rows: np.ndarray, differing: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Pairs of documents with similar sketches, and which rows have met no such row after them.
+
+    ``rows`` has the columns key, further minhashes, id and sketch, in that order sorted.
+    """
+    key, further, doc, sketch = rows[0], rows[1], rows[2], rows[3:].view(np.uint64)
+    at, alone, found, step = np.arange(len(key)), np.ones(len(key), dtype=bool), [], 0
+    while len(at):
+        step += 1
+        at = at[:np.searchsorted(at, len(key) - step)]
+        same = key[at] == key[at + step]
+        if step > NEIGHBOURS:
+            same &= alone[at] & (further[at] == further[at + step])
+        at = at[same]
+        like = at[np.bitwise_count(sketch[:, at] ^ sketch[:, at + step]).sum(axis=0) <= differing]
+        alone[like] = False
+        found.append(np.stack([doc[like], doc[like + step]], axis=1))
+    return found, alone
+
+
+def neighbours(differing: int) -> Callable:
+    """Arrow function: candidate links among sorted table rows, reduced to one per document and task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, last = [np.empty((0, 2), dtype=np.int64)], None
+        for batch in batches:
+            rows = np.stack([c.to_numpy() for c in batch.columns])
+            rows = rows if last is None else np.concatenate([last, rows], axis=1)
+            links, alone = candidate_links(rows, differing)
+            found += links
+            # What may yet meet a like row in the next batch.
+            waiting = alone & (rows[:2] == rows[:2, -1:]).all(axis=0)
+            waiting[-NEIGHBOURS:] = True
+            last = rows[:, waiting]
+            if sum(map(len, found)) > 1_000_000:
+                found = [np.stack(least_labels(*np.concatenate(found).T), axis=1)]
+        nodes, roots = least_labels(*np.concatenate(found).T)
+        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(roots)], names=["a", "b"])
+    return run
+
+
+def sharing_rare(flat: np.ndarray, uses: np.ndarray, sizes: np.ndarray, percent: int) -> Callable:
+    """Function from a set's number to all sets that share one of its rarest shingles.
+
+    Similar sets have ``percent`` of either's shingles in common, so they meet
+    among the rarest ones that exceed the rest by one.
+    """
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    ordered = flat[np.lexsort((flat, uses[flat], owner))]
+    counts = sizes + percent * -sizes // 100 + 1
+    rare = np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < np.repeat(counts, sizes)
+    ordered, owner = ordered[rare], owner[rare]
+    ends = np.cumsum(np.bincount(owner, minlength=len(sizes)))
+    by_shingle = np.argsort(ordered, kind="stable")
+    bounds, holders = np.searchsorted(ordered[by_shingle], np.arange(len(uses) + 1)), owner[by_shingle]
+
+    def sharing(one: int) -> np.ndarray:
+        own = ordered[ends[one - 1] if one else 0:ends[one]]
+        own = own[bounds[own + 1] - bounds[own] > 1]
+        return np.unique(np.concatenate([[one], *(holders[bounds[v]:bounds[v + 1]] for v in own)]))
+    return sharing
 
 
 def group_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """The group of each set: sets are linked when 100 * |a & b| >= percent * |a | b|.
 
-    Compares one set with all others at a time, taking only sets outside the
-    largest group so far; links inside that group cannot change the result.
+    Compares one set with those of other groups at a time, taking only sets
+    outside the largest group so far; links inside a group cannot change the
+    result.
     """
     sizes = np.array([len(s) for s in sets])
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    values, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    values, flat, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    everything = np.arange(len(sets))
+    near = sharing_rare(flat, uses, sizes, percent) if len(sets) > MANY else lambda one: everything
     mine = np.zeros(len(values), dtype=np.int32)
     group, waiting = np.arange(len(sets)), np.ones(len(sets), dtype=bool)
     while True:
@@ -127,14 +188,20 @@ def group_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         if not len(open_):
             return group
         one = open_[0]
+        waiting[one] = False
+        others = near(one)
+        others = others[group[others] != group[one]]
+        if not len(others):
+            continue
         own = flat[starts[one]:starts[one] + sizes[one]]
         mine[own] = 1
-        common = np.add.reduceat(mine[flat], starts)
+        lengths = sizes[others]
+        firsts = np.cumsum(lengths) - lengths
+        places = np.arange(lengths.sum()) + np.repeat(starts[others] - firsts, lengths)
+        common = np.add.reduceat(mine[flat[places]], firsts)
         mine[own] = 0
-        linked = 100 * common >= percent * (sizes + sizes[one] - common)
-        joined = np.unique(group[linked])
-        group[np.isin(group, joined)] = joined[0]
-        waiting[one] = False
+        linked = others[100 * common >= percent * (lengths + sizes[one] - common)]
+        group[np.isin(group, group[linked])] = group[one]
 
 
 def compare_families(size: int, percent: int) -> Callable:
@@ -172,20 +239,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = saved(texts.mapInArrow(
         describe(shingle_words, keys),
-        "id LONG, n_shingles LONG, set_hash BINARY, keys ARRAY<LONG>, sketch LONG"), "shingle-sets")
+        "id LONG, n_shingles LONG, set_hash BINARY, keys ARRAY<LONG>, sketch ARRAY<LONG>"), "shingle-sets")
 
     sets = saved(described.where("set_hash IS NOT NULL").groupBy("set_hash").agg(
         F.min("id").alias("id"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch"),
         F.first("n_shingles").alias("n_shingles")), "distinct-sets")
-    tables = sets.select("id", "sketch", F.explode(F.expr(f"""
-        flatten(transform(sequence(0, {keys - 1}), i -> transform(sequence(0, {keys - 1}), j -> struct(
-            xxhash64(i, j, keys[i], keys[{keys} + j]) AS key,
-            xxhash64(keys[(i + 1) % {keys}], keys[{keys} + (j + 1) % {keys}]) AS next))))""")).alias("t"))
-    rows = (tables.select("t.key", "t.next", "sketch", "id")
-            .repartitionByRange("key", "next", "id").sortWithinPartitions("key", "next", "id"))
-    families = saved(connected_components(
-        rows.mapInArrow(neighbours, "a LONG, b LONG"), "a", "b")
-        .select(F.col("node").alias("id"), F.col("component").alias("family")), "families")
+    families = saved(candidate_families(sets, keys, percent), "families")
 
     verified = saved(_verified_links(texts, families, sets, shingle_words, percent), "links")
     groups = connected_components(verified, "a", "b")
@@ -201,6 +260,20 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                     F.col("id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
+def candidate_families(sets: DataFrame, keys: int, percent: int) -> DataFrame:
+    """(id, family) of the sets that candidate links connect with others."""
+    tables = sets.select("id", "sketch", F.explode(F.expr(f"""
+        flatten(transform(sequence(0, {keys - 1}), i -> transform(sequence(0, {keys - 1}), j -> struct(
+            xxhash64(i, j, keys[i], keys[{keys} + j]) AS key,
+            IF((i + j) % 2 = 0, keys[(i + 1 + j % ({keys} - 1)) % {keys}],
+               keys[{keys} + (j + 1 + i % ({keys} - 1)) % {keys}]) AS further))))""")).alias("t"))
+    rows = (tables.select("t.key", "t.further", "id", *(F.col("sketch")[i] for i in range(SKETCHED // 64)))
+            .repartitionByRange("key", "further", "id").sortWithinPartitions("key", "further", "id"))
+    links = rows.mapInArrow(neighbours(differing_bits(percent / 100)), "a LONG, b LONG")
+    return connected_components(links, "a", "b").select(
+        F.col("node").alias("id"), F.col("component").alias("family"))
+
+
 def _verified_links(texts: DataFrame, families: DataFrame, sets: DataFrame,
                     shingle_words: int, percent: int) -> DataFrame:
     """(a, b): each family member and a document of its exact group."""
