@@ -9,7 +9,6 @@ blocks of bounded size, one pass per block, with the same result.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -26,16 +25,16 @@ from .words import mix, utf8
 WORD_BYTES = b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256))
 AS_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c in WORD_BYTES else 32 for c in range(256))
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-# Benchmark text in one broadcast block.
-BLOCK_BYTES = 32 << 20
+# Benchmark text in one broadcast block; its index is about three times as large.
+BLOCK_BYTES = 8 << 20
 
 
 @dataclass
 class Windows:
-    """Distinct windows of one length: sorted hashes, the words, and the items they occur in."""
+    """Windows of one length, one per item that has it: sorted hashes, where the words stand, and the item."""
     hashes: np.ndarray
-    words: np.ndarray
-    items: list[list]
+    starts: np.ndarray
+    items: np.ndarray
 
 
 def hash_windows(words: np.ndarray, length: int) -> np.ndarray:
@@ -50,20 +49,33 @@ class Benchmark:
 
     def __init__(self, items: list[tuple], window: int):
         self.vocabulary: dict[bytes, int] = {}
-        found: dict[int, dict[tuple, set]] = defaultdict(lambda: defaultdict(set))
-        for item, text in items:
-            words = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1)
-                     for w in (text or "").encode().translate(AS_WORDS).split()]
-            length = min(window, len(words))
-            for i in range(len(words) - length + 1 if words else 0):
-                found[length][tuple(words[i:i + length])].add(item)
+        self.items = [item for item, _ in items]
+        known = self.vocabulary
+        texts = [np.array([known.setdefault(w, len(known) + 1) for w in (text or "").encode().translate(AS_WORDS).split()],
+                          dtype=np.int32) for _, text in items]
+        self.words = np.concatenate([*texts, np.empty(0, dtype=np.int32)])
+        counts = np.array([len(t) for t in texts], dtype=np.int64)
+        starts, lengths = np.cumsum(counts) - counts, np.minimum(counts, window)
         self.windows = {}
-        for length, grams in found.items():
-            words = np.array(list(grams), dtype=np.int64)
-            hashes = hash_windows(words.ravel(), length)[::length]
-            order = np.argsort(hashes)
-            names = list(grams.values())
-            self.windows[length] = Windows(hashes[order], words[order], [names[i] for i in order])
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            own = np.flatnonzero(lengths == length)
+            hashes = [hash_windows(texts[i], length) for i in own]
+            at = np.concatenate([starts[i] + np.arange(len(h)) for i, h in zip(own, hashes)])
+            item = np.repeat(own, [len(h) for h in hashes]).astype(np.int32)
+            hashes = np.concatenate(hashes)
+            order = np.lexsort((item, hashes))
+            hashes, at, item = hashes[order], at[order].astype(np.int32), item[order]
+            # A window that an item repeats counts once.
+            again = np.flatnonzero((hashes[1:] == hashes[:-1]) & (item[1:] == item[:-1]))
+            again = again[self.same(at[again + 1], self.words, at[again], length)] + 1
+            self.windows[length] = Windows(*(np.delete(c, again) for c in (hashes, at, item)))
+
+    def same(self, at: np.ndarray, row: np.ndarray, there: np.ndarray, length: int) -> np.ndarray:
+        """Whether the words from ``at`` on equal those of ``row`` from ``there`` on."""
+        equal = np.ones(len(at), dtype=bool)
+        for i in range(length):
+            equal &= self.words[at + i] == row[there + i]
+        return equal
 
     def scan(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, list[set], np.ndarray]:
         """For each text its word count and items found; for all words in a row, whether hit.
@@ -87,15 +99,20 @@ class Benchmark:
             hashes = np.zeros(len(at), dtype=np.uint64)
             for i in range(length):
                 hashes = mix(hashes + row[at + i].astype(np.uint64))
-            spot = np.minimum(np.searchsorted(known.hashes, hashes), len(known.hashes) - 1)
-            hit = known.hashes[spot] == hashes
-            at, spot = at[hit], spot[hit]
-            same = (row[at[:, None] + np.arange(length)] == known.words[spot]).all(axis=1)
+            first = np.searchsorted(known.hashes, hashes)
+            hit = known.hashes[np.minimum(first, len(known.hashes) - 1)] == hashes
+            at, first = at[hit], first[hit]
+            # Every item that has the window.
+            n = np.searchsorted(known.hashes, hashes[hit], side="right") - first
+            spot = np.arange(n.sum()) + np.repeat(first - (np.cumsum(n) - n), n)
+            at = np.repeat(at, n)
+            same = self.same(known.starts[spot], row, at, length)
             at, spot = at[same], spot[same]
             np.add.at(edges, at, 1)
             np.add.at(edges, at + length, -1)
-            for text, gram in zip(np.searchsorted(starts, at, side="right") - 1, spot):
-                items[text] |= known.items[gram]
+            found = np.unique(np.stack([np.searchsorted(starts, at, side="right") - 1, known.items[spot]]), axis=1)
+            for text, item in found.T.tolist():
+                items[text].add(self.items[item])
         return counts, np.cumsum(edges[:-1]) > 0, items, starts
 
 
