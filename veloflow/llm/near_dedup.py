@@ -38,7 +38,7 @@ from .words import Shingler, mix, utf8
 # Chance of missing a link at the threshold in all tables.
 MISS = 1e-4
 # Minhashes in a sketch, which holds one bit of each.
-SKETCHED = 192
+SKETCHED = 256
 # Following rows of its key that each row is compared with in any case.
 NEIGHBOURS = 3
 # Sets from which on only those that share a rare shingle are compared.
@@ -64,8 +64,15 @@ def differing_bits(similarity: float) -> int:
 
 def describe(size: int, keys: int) -> Callable:
     """Arrow function: id, set size, hash of the set, its 2 * keys keys and a sketch."""
-    functions = max(4 * keys, SKETCHED)
-    factors = (mix(np.arange(1, functions + 1, dtype=np.uint64)) | np.uint64(1))[:, None]
+    factors = (mix(np.arange(1, 4 * keys + 1, dtype=np.uint64)) | np.uint64(1))[:, None]
+    # Half as many bits do for a sketch and take a fraction of the time.
+    short = (mix(np.arange(1001, 1001 + SKETCHED, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)[:, None]
+
+    def minhashes(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        least = np.full(len(factors), np.iinfo(factors.dtype).max, dtype=factors.dtype)
+        for i in range(0, len(shingles), 512):
+            np.minimum(least, (shingles[i:i + 512] * factors).min(axis=1), out=least)
+        return least
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(size)
@@ -77,12 +84,10 @@ def describe(size: int, keys: int) -> Callable:
                 if doc is None or not len(shingles):
                     sets.append(None), bands.append(None), sketches.append(None)
                     continue
-                least = np.full(functions, np.iinfo(np.uint64).max, dtype=np.uint64)
-                for i in range(0, len(shingles), 512):
-                    np.minimum(least, (shingles[i:i + 512] * factors).min(axis=1), out=least)
+                least = minhashes(shingles, factors)
                 sets.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                bands.append(mix(least[0:4 * keys:2] + mix(least[1:4 * keys:2])).view(np.int64))
-                bits = mix(least[:SKETCHED]) >> np.uint64(63)
+                bands.append(mix(least[0::2] + mix(least[1::2])).view(np.int64))
+                bits = mix(minhashes(shingles.astype(np.uint32), short).astype(np.uint64)) >> np.uint64(63)
                 sketches.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
