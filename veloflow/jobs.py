@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from . import tables
 from .operators import (attributes, concurrency, demand_shifts, durations, graph, merge, models, nearest,
-                        quality, rebalancing, reports, routes, sketches, station_master, stations, trends)
+                        quality, rebalancing, reports, routes, sites, sketches, station_master, stations, trends)
 from .plans import daily_usage, incremental, loader, monthly, run_log, upsert
 from .schema import fact_projection
 from .session import saved, work_dir
@@ -139,6 +139,10 @@ def dockless_nearest_station(spark, data_dir):
     return nearest.dockless_nearest_station(_history(spark, data_dir), tables.station_docks(spark, data_dir))
 
 
+def new_station_sites(spark, data_dir):
+    return sites.new_station_sites(_history(spark, data_dir), tables.station_docks(spark, data_dir))
+
+
 def station_name_history(spark, data_dir):
     return station_master.station_name_history(_history(spark, data_dir))
 

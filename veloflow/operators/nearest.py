@@ -31,13 +31,22 @@ def located(df: DataFrame, lat: str = "lat", lng: str = "lng") -> DataFrame:
     return df.where(F.col(lat).isNotNull() & F.col(lng).isNotNull() & ~F.isnan(lat) & ~F.isnan(lng))
 
 
-def _cell(edge: float, shift: tuple[int, int, int] = (0, 0, 0)) -> Column:
+def grid_cell(edge: float | Column, shift: tuple[int, int, int] = (0, 0, 0)) -> Column:
     """The cell that holds a point, or one beside it, for cells of ``edge`` earth radii."""
     lat, lng = F.radians("lat"), F.radians("lng")
     place = (F.cos(lat) * F.cos(lng), F.cos(lat) * F.sin(lng), F.sin(lat))
     return F.struct(*[(F.floor(p / edge) + s).alias(axis) for p, s, axis in zip(place, shift, "xyz")])
 
 
+def stationless_ends(trips: DataFrame) -> DataFrame:
+    """Positions (lat, lng) of all trip starts and ends recorded without a station id, repeats included."""
+    def side(name: str) -> DataFrame:
+        return trips.where(F.col(f"{name}_station_id").isNull()).select(
+            F.col(f"{name}_lat").alias("lat"), F.col(f"{name}_lng").alias("lng"))
+
+    return side("start").unionByName(side("end"))
+
+
 def nearest_stations(points: DataFrame, stations: DataFrame) -> DataFrame:
     """(lat, lng, station_id, km) for every distinct point (lat, lng) with both coordinates.
 
@@ -50,8 +59,8 @@ def nearest_stations(points: DataFrame, stations: DataFrame) -> DataFrame:
     edge, results = FIRST_CELL_KM / EARTH_RADIUS_KM, []
     least = F.min("km").over(Window.partitionBy("lat", "lng"))
     while True:
-        around = F.explode(F.array(*[_cell(edge, s) for s in itertools.product((-1, 0, 1), repeat=3)]))
-        held = places.select("station_id", _cell(edge).alias("cell"), F.col("lat").alias("_lat"),
+        around = F.explode(F.array(*[grid_cell(edge, s) for s in itertools.product((-1, 0, 1), repeat=3)]))
+        held = places.select("station_id", grid_cell(edge).alias("cell"), F.col("lat").alias("_lat"),
                              F.col("lng").alias("_lng"))
         pairs = left.withColumn("cell", around).join(held, "cell").withColumn(
             "km", haversine_km("lat", "lng", "_lat", "_lng"))
@@ -78,11 +87,7 @@ def dockless_nearest_station(trips: DataFrame, docks: DataFrame) -> DataFrame:
 
     A recorded id stays as it is.  An end that lacks its id and a coordinate stays NULL.
     """
-    def missing(side: str) -> DataFrame:
-        return trips.where(F.col(f"{side}_station_id").isNull()).select(
-            F.col(f"{side}_lat").alias("lat"), F.col(f"{side}_lng").alias("lng"))
-
-    nearest = saved(nearest_stations(missing("start").unionByName(missing("end")), docks), "nearest-stations")
+    nearest = saved(nearest_stations(stationless_ends(trips), docks), "nearest-stations")
     filled = trips.select("ride_id", "started_at", *[f"{side}_{part}" for side in ("start", "end")
                                                      for part in ("station_id", "lat", "lng")])
     for side in ("start", "end"):

@@ -3,7 +3,7 @@ version replaces its earlier rows.
 
 Only day partitions that gain or lose rows are rewritten.  Their complete new
 content is written to a new folder and each such day is switched to it in the
-catalog (``replace_partitions``); days left without rows are dropped from the
+catalog (``rewrite_days``); days left without rows are dropped from the
 catalog.  No file is deleted, and the table is never read while it is being
 written.
 """
@@ -17,7 +17,7 @@ from ..operators.merge import distinct_rows_per_file, existing_ids, without_ride
 from ..operators.sizing import bounded_broadcast
 from ..schema import FACT_COLUMNS, PARTITION_COLUMN, TRIP_COLUMNS, started_date
 from ..session import saved
-from ..sources.fact_table import clustered, replace_partitions
+from ..sources.fact_table import clustered, in_days, rewrite_days
 
 
 def upsert_latest_rides(spark: SparkSession, table: str, rides: DataFrame,
@@ -39,16 +39,7 @@ def upsert_latest_rides(spark: SparkSession, table: str, rides: DataFrame,
         replaced.select(PARTITION_COLUMN)).distinct().collect()]
     if not touched:
         return []
-    day = F.col(PARTITION_COLUMN)
-    known = [d for d in touched if d is not None]
-    in_touched = day.isin(known) if known else F.lit(False)
-    if None in touched:
-        in_touched = in_touched | day.isNull()
-    kept = without_rides(current.where(in_touched).select(*FACT_COLUMNS), replaced_ids)
+    kept = without_rides(current.where(in_days(touched)).select(*FACT_COLUMNS), replaced_ids)
     new_days = saved(kept.unionByName(added), "new-days")
-    written = replace_partitions(spark, table, clustered(new_days), PARTITION_COLUMN, target_root)
-    for d in set(touched) - set(written):
-        spec = "NULL" if d is None else f"DATE'{d}'"
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({PARTITION_COLUMN} = {spec})")
-    spark.catalog.refreshTable(table)
+    rewrite_days(spark, table, clustered(new_days), touched, target_root)
     return touched

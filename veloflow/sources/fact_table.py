@@ -22,20 +22,20 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .. import storage
 from ..schema import CLUSTER_COLUMNS, FACT_COLUMNS, FACT_SCHEMA, PARTITION_COLUMN
 
-_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
 
-
-def create_trip_table(spark: SparkSession, name: str, location: str) -> str:
+def create_trip_table(spark: SparkSession, name: str, location: str, schema: StructType = FACT_SCHEMA) -> str:
     """Create the trip table if absent and recover existing day partitions."""
     storage.make_dirs(location)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({_DDL}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
         f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{location}'")
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return name
@@ -62,10 +62,11 @@ def write_tasks(rows: DataFrame, n: int | None = None) -> int:
     return max(1, -(-n // ROWS_PER_FILE), min(cores, n // MIN_ROWS_PER_TASK))
 
 
-def clustered(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+def clustered(rows: DataFrame, partitions: int | None = None,
+              columns: tuple[str, ...] = FACT_COLUMNS) -> DataFrame:
     """Rows in table order, range partitioned and sorted by day then station ids."""
     keys = [PARTITION_COLUMN, *CLUSTER_COLUMNS]
-    ordered = rows.select(*FACT_COLUMNS)
+    ordered = rows.select(*columns)
     n = partitions or write_tasks(ordered)
     return ordered.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
@@ -153,7 +154,7 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, column:
     new_root = f"{target_root.rstrip('/')}/{uuid.uuid4().hex}"
     rows.write.mode("errorifexists").partitionBy(column).parquet(new_root)
     if values is None:
-        values = [r[0] for r in spark.read.parquet(new_root).select(column).distinct().collect()]
+        values = [r[0] for r in spark.read.schema(rows.schema).parquet(new_root).select(column).distinct().collect()]
     registered = existing_partitions(spark, table)
     for v in values:
         spec, folder = _spec(column, v), _folder(column, v)
@@ -166,6 +167,14 @@ def replace_partitions(spark: SparkSession, table: str, rows: DataFrame, column:
     return values
 
 
+def rewrite_days(spark: SparkSession, table: str, rows: DataFrame, days: list, target_root: str) -> None:
+    """Give each of ``days`` the rows that ``rows`` hold for it; a day without any leaves the table."""
+    written = replace_partitions(spark, table, rows, PARTITION_COLUMN, target_root)
+    for day in set(days) - set(written):
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({_spec(PARTITION_COLUMN, day)})")
+    spark.catalog.refreshTable(table)
+
+
 def compact_partitions(spark: SparkSession, table: str, target_root: str,
                        min_files: int = 2, partitions: int | None = None) -> list:
     """Rewrite day partitions holding ``min_files`` files or more into fewer,
@@ -175,13 +184,14 @@ def compact_partitions(spark: SparkSession, table: str, target_root: str,
     days = [r[PARTITION_COLUMN] for r in counts.select(PARTITION_COLUMN).collect()]
     if not days:
         return []
-    rows = spark.table(table).where(_day_filter(days))
+    rows = spark.table(table).where(in_days(days))
     replace_partitions(spark, table, clustered(rows, partitions), PARTITION_COLUMN, target_root,
                        days)
     return days
 
 
-def _day_filter(days: list):
+def in_days(days: list) -> Column:
+    """Whether a row lies in one of the day partitions ``days``, which may include NULL."""
     day = F.col(PARTITION_COLUMN)
     known = [d for d in days if d is not None]
     cond = day.isin(known) if known else F.lit(False)
