@@ -44,6 +44,15 @@ def test_equal_to_plain_lloyd(spark):
         assert [r["centroid"] for r in found.centroids.orderBy("cluster").collect()] == centroids
 
 
+def test_vectors_between_two_centroids_are_kept(spark):
+    rng = random.Random(1)
+    vectors = [(i, [rng.randrange(6) / 256 for _ in range(4)]) for i in range(1500)]
+    found = cluster_vectors(table(spark, vectors), 20, size=4)
+    members, _ = plain_lloyd(vectors, 20, 5, 4)
+    assert sorted((r["vec_id"], r["cluster"], r["distance"]) for r in found.members.collect()) == [
+        (i, *members[i]) for i, _ in vectors]
+
+
 def test_few_and_no_vectors(spark):
     few = cluster_vectors(table(spark, [(1, [1.0, 2.0]), (2, [5.0, 5.0]), (2, [5.0, 5.0])]), 40, size=2)
     assert sorted(r["distance"] for r in few.members.collect()) == [0, 0, 0]

@@ -79,7 +79,8 @@ def _nearest(centroids: np.ndarray, drift: np.ndarray) -> Callable:
             near = np.sqrt(distances[row, cluster])
             others = distances.astype(np.float64)
             others[row, cluster] = np.inf
-            key = drift[cluster] + np.sqrt(others.min(axis=1)) - near
+            # The gap comes first: a key below the drift of today would never be popped again.
+            key = drift[cluster] + (np.sqrt(others.min(axis=1)) - near)
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), part.column("v"), part.column("previous"), pa.array(cluster, pa.int32()),
                  pa.array(key)], names=["id", "v", "previous", "cluster", "key"])
