@@ -157,6 +157,16 @@ def test_file_in_two_parts_is_ingested_whole(spark):
     assert _bag(ingest.read_inserts(spark, inserts)) == _bag(want)
 
 
+def test_batches_together_broadcast_little(spark, monkeypatch):
+    limits, broadcast = [], merge.bounded_broadcast
+    monkeypatch.setattr(merge, "bounded_broadcast",
+                        lambda ids, max_bytes: limits.append(max_bytes) or broadcast(ids, max_bytes))
+    batch = spark.createDataFrame([], STAGED_SCHEMA)
+    assert not ingest.new_rows(batch, batch, spark.createDataFrame([], ingest.INSERT_SCHEMA)).count()
+    # A hundred batches stay within a gigabyte for each of their joins.
+    assert limits and 100 * max(limits) < 1 << 30
+
+
 def test_changelog_replay_writes_an_epoch_once(spark):
     from veloflow.streaming.staged import changelog_writer, read_changelog
     root = work_dir(spark, "test-changelog")
