@@ -7,10 +7,10 @@ reaches a threshold, and form groups over these links.
 2. Each representative gets two small collections of keys made from a few
    minhashes each.  Every pair of one key from either collection is the key of
    one hash table, so 2n keys give n * n tables.
-3. The rows of all tables are sorted by key, further minhashes and id, spread
-   evenly over tasks by range, so that no key has to fit into one task.  Each row
-   is compared with the next ones until it meets one with a similar sketch or has
-   met all that share its key and further minhashes.
+3. A set can only meet others in a table whose two keys it both shares with some
+   set, so it enters no other table.  In each table, all rows of a key are
+   compared by sketches.  Where a key has too many rows for that, they are all
+   taken for candidates, so no pair is passed over.
 4. Such candidates connect documents into families.  Sketches are long enough to
    keep documents apart that only share a part, such as a licence text.  Within a
    family, full shingle sets are compared until its exact groups are known: a
@@ -27,7 +27,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
@@ -39,8 +39,8 @@ from .words import Shingler, mix, utf8
 MISS = 1e-4
 # Minhashes in a sketch, which holds one bit of each.
 SKETCHED = 256
-# Following rows of its key that each row is compared with in any case.
-NEIGHBOURS = 3
+# Rows of a key up to which sketches are compared; more are candidates without that.
+COMPARED = 4096
 # Sets from which on only those that share a rare shingle are compared.
 MANY = 32
 # Shingles of documents that one task compares at a time.
@@ -112,41 +112,49 @@ def least_labels(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nd
         label = new
 
 
-def candidate_links(rows: np.ndarray, differing: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Pairs of documents with similar sketches, and which rows have met no such row after them.
+def candidate_links(rows: np.ndarray, differing: int) -> np.ndarray:
+    """Links that connect all documents which share a key and have similar sketches.
 
-    ``rows`` has the columns key, further minhashes, id and sketch, in that order sorted.
+    ``rows`` has the columns key, id and sketch, sorted by key.  Documents of a
+    key with more than ``COMPARED`` rows are all connected.
     """
-    key, further, doc, sketch = rows[0], rows[1], rows[2], rows[3:].view(np.uint64)
-    at, alone, found, step = np.arange(len(key)), np.ones(len(key), dtype=bool), [], 0
+    key, doc, sketch = rows[0], rows[1], rows[2:].view(np.uint64)
+    everything = np.arange(len(key))
+    first, end = np.searchsorted(key, key), np.searchsorted(key, key, "right")
+    many = end - first > COMPARED
+    group, at, found, step = np.where(many, first, everything), everything[~many], [], 0
     while len(at):
         step += 1
-        at = at[:np.searchsorted(at, len(key) - step)]
-        same = key[at] == key[at + step]
-        if step > NEIGHBOURS:
-            same &= alone[at] & (further[at] == further[at + step])
-        at = at[same]
-        like = at[np.bitwise_count(sketch[:, at] ^ sketch[:, at + step]).sum(axis=0) <= differing]
-        alone[like] = False
-        found.append(np.stack([doc[like], doc[like + step]], axis=1))
-    return found, alone
-
-
-def neighbours(differing: int) -> Callable:
-    """Arrow function: candidate links among sorted table rows, reduced to one per document and task."""
+        at = at[at + step < end[at]]
+        apart = at[group[at] != group[at + step]]
+        like = apart[np.bitwise_count(sketch[:, apart] ^ sketch[:, apart + step]).sum(axis=0) <= differing]
+        found.append(np.stack([like, like + step]))
+        if not len(at) or step & (step - 1) == 0 or sum(f.shape[1] for f in found) > len(key):
+            left, right = np.concatenate(found, axis=1)
+            group = least_labels(np.concatenate([everything, left]), np.concatenate([group, right]))[1]
+            found = []
+    linked = group != everything
+    return np.stack([doc[linked], doc[group[linked]]], axis=1)
+
+
+def alike_in_tables(differing: int) -> Callable:
+    """Arrow function: candidate links among table rows sorted by key, reduced to one per document and task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, last = [np.empty((0, 2), dtype=np.int64)], None
-        for batch in batches:
+        for batch in filter(len, batches):
             rows = np.stack([c.to_numpy() for c in batch.columns])
             rows = rows if last is None else np.concatenate([last, rows], axis=1)
-            links, alone = candidate_links(rows, differing)
-            found += links
-            # What may yet meet a like row in the next batch.
-            waiting = alone & (rows[:2] == rows[:2, -1:]).all(axis=0)
-            waiting[-NEIGHBOURS:] = True
-            last = rows[:, waiting]
+            # The last key may go on in the next batch.
+            start = np.searchsorted(rows[0], rows[0, -1:])[0]
+            found.append(candidate_links(rows[:, :start], differing))
+            last = rows[:, start:]
+            if last.shape[1] > COMPARED:
+                found.append(candidate_links(last, differing))
+                last = last[:, :COMPARED + 1]
             if sum(map(len, found)) > 1_000_000:
                 found = [np.stack(least_labels(*np.concatenate(found).T), axis=1)]
+        if last is not None:
+            found.append(candidate_links(last, differing))
         nodes, roots = least_labels(*np.concatenate(found).T)
         yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(roots)], names=["a", "b"])
     return run
@@ -267,14 +275,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def candidate_families(sets: DataFrame, keys: int, percent: int) -> DataFrame:
     """(id, family) of the sets that candidate links connect with others."""
-    tables = sets.select("id", "sketch", F.explode(F.expr(f"""
-        flatten(transform(sequence(0, {keys - 1}), i -> transform(sequence(0, {keys - 1}), j -> struct(
-            xxhash64(i, j, keys[i], keys[{keys} + j]) AS key,
-            IF((i + j) % 2 = 0, keys[(i + 1 + j % ({keys} - 1)) % {keys}],
-               keys[{keys} + (j + 1 + i % ({keys} - 1)) % {keys}]) AS further))))""")).alias("t"))
-    rows = (tables.select("t.key", "t.further", "id", *(F.col("sketch")[i] for i in range(SKETCHED // 64)))
-            .repartitionByRange("key", "further", "id").sortWithinPartitions("key", "further", "id"))
-    links = rows.mapInArrow(neighbours(differing_bits(percent / 100)), "a LONG, b LONG")
+    same_key = Window.partitionBy("place", "key")
+    shared = (sets.select("id", F.posexplode("keys").alias("place", "key"))
+              .withColumn("holders", F.count(F.lit(1)).over(same_key)).where("holders > 1")
+              .groupBy("id").agg(F.collect_set("place").alias("places")))
+    tables = (sets.join(shared, "id")
+              .withColumn("i", F.explode(F.expr(f"filter(places, p -> p < {keys})")))
+              .withColumn("j", F.explode(F.expr(f"filter(places, p -> p >= {keys})"))))
+    rows = (tables.select(F.expr("xxhash64(i, j, keys[i], keys[j])").alias("key"), "id",
+                          *(F.col("sketch")[i] for i in range(SKETCHED // 64)))
+            .repartition("key").sortWithinPartitions("key"))
+    links = rows.mapInArrow(alike_in_tables(differing_bits(percent / 100)), "a LONG, b LONG")
     return connected_components(links, "a", "b").select(
         F.col("node").alias("id"), F.col("component").alias("family"))
 
