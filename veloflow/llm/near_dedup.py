@@ -282,9 +282,11 @@ def candidate_families(sets: DataFrame, keys: int, percent: int) -> DataFrame:
     tables = (sets.join(shared, "id")
               .withColumn("i", F.explode(F.expr(f"filter(places, p -> p < {keys})")))
               .withColumn("j", F.explode(F.expr(f"filter(places, p -> p >= {keys})"))))
-    rows = (tables.select(F.expr("xxhash64(i, j, keys[i], keys[j])").alias("key"), "id",
-                          *(F.col("sketch")[i] for i in range(SKETCHED // 64)))
-            .repartition("key").sortWithinPartitions("key"))
+    # Tables with the same first key lie in one task, which then gives a document's links only once.
+    rows = (tables.repartition(F.expr("xxhash64(i, keys[i])"))
+            .select(F.expr("xxhash64(i, j, keys[i], keys[j])").alias("key"), "id",
+                    *(F.col("sketch")[i] for i in range(SKETCHED // 64)))
+            .sortWithinPartitions("key"))
     links = rows.mapInArrow(alike_in_tables(differing_bits(percent / 100)), "a LONG, b LONG")
     return connected_components(links, "a", "b").select(
         F.col("node").alias("id"), F.col("component").alias("family"))
