@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from .shared import saved
+from .shared import in_parts, saved
 from .words import mix, utf8
 
 # Words are runs of digits, a-z after lower-casing, and non-ASCII characters.
@@ -127,7 +127,7 @@ def blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[
 
 def _report(broadcast) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             counts, hit, items, starts = broadcast.value.scan(utf8(batch["text"]))
             hits = [np.flatnonzero(hit[s:s + n]) for s, n in zip(starts, counts)]
             earlier = zip(batch["hits"].to_pylist(), batch["items"].to_pylist())
@@ -182,7 +182,7 @@ def without_spans(text: str, hits: np.ndarray) -> str:
 
 def _clean(broadcast, text_col: str, cut: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             at = batch.schema.get_field_index(text_col)
             counts, hit, items, starts = broadcast.value.scan(utf8(batch.column(at)))
             if not cut:

@@ -15,11 +15,11 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from .shared import saved
+from .shared import in_parts, saved
 from .tokens import TokenIds, read_tokenizer
 
 
@@ -28,23 +28,22 @@ def _tokenize(definition, end_id: int) -> Callable:
         tokens = TokenIds(definition.value)
         kind = np.dtype("<u2" if tokens.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         part, total = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for start in range(0, len(batch), 512):
-                texts = batch.column(1).slice(start, 512).to_pylist()
-                ids = [np.array([*tokens.encode(t or ""), end_id], kind).tobytes() for t in texts]
-                counts = [len(i) // kind.itemsize for i in ids]
-                starts = list(accumulate(counts, initial=total))
-                total = starts.pop()
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, 512), pa.array([part] * len(ids), pa.int32()),
-                     pa.array(starts, pa.int64()), pa.array(counts, pa.int64()), pa.array(ids, pa.binary())],
-                    names=["id", "part", "start", "n_tokens", "ids"])
+        for batch in in_parts(batches):
+            texts = batch.column(1).to_pylist()
+            ids = [np.array([*tokens.encode(t or ""), end_id], kind).tobytes() for t in texts]
+            counts = [len(i) // kind.itemsize for i in ids]
+            starts = list(accumulate(counts, initial=total))
+            total = starts.pop()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([part] * len(ids), pa.int32()),
+                 pa.array(starts, pa.int64()), pa.array(counts, pa.int64()), pa.array(ids, pa.binary())],
+                names=["id", "part", "start", "n_tokens", "ids"])
     return run
 
 
 def _cut(length: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             columns = {name: [] for name in
                        ("at", "start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset")}
             for at, (place, n, data) in enumerate(zip(
@@ -85,10 +84,10 @@ def pack(docs: DataFrame, length: int = 1024, id_col: str = "doc_id", text_col:
     tokens = saved(rows.mapInArrow(
         _tokenize(definition, end_id),
         f"id {kind}, part INT, start LONG, n_tokens LONG, ids BINARY"), "token-ids")
-    totals = tokens.groupBy("part").agg(F.sum("n_tokens").alias("n")).orderBy("part").collect()
-    before = accumulate((r["n"] for r in totals), initial=0)
-    offsets = spark.createDataFrame([(r["part"], b) for r, b in zip(totals, before)],
-                                    "part INT, before LONG")
+    # One row per partition; the running sum needs no more.
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tokens.groupBy("part").agg(F.sum("n_tokens").alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     placed = tokens.join(F.broadcast(offsets), "part").select(
         "id", (F.col("before") + F.col("start")).alias("place"), "n_tokens", "ids")
     pieces = placed.mapInArrow(

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import work_dir
+from ..session import session_conf, work_dir
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 # Bits of a key filter; its table has one row per 64 bits, so at most 2**18 rows (4 MB).
 FILTER_BITS = 1 << 24
 
+# Data that a task hands to Python at once.  Spark and the Python worker each hold several copies of it.
+BATCH_BYTES = 4 << 20
+# Texts that are worked on at once where a step needs memory for each of their words.
+ROWS_AT_ONCE = 512
+
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; every other character stays as it is."""
@@ -23,13 +31,22 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the session's shared work folder and read it back.
 
     This cuts the lineage, so a lost executor repeats no finished step, and it
-    keeps a join on the saved rows free to split hot keys.
+    keeps a join on the saved rows free to split hot keys.  Python steps get
+    their rows in small batches.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with session_conf(df.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``ROWS_AT_ONCE``."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
 def key_filter(keys: DataFrame, key: str) -> DataFrame:
     """A bit table of fixed size that marks every value of ``key``.
 
