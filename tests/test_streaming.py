@@ -167,6 +167,21 @@ def test_batches_together_broadcast_little(spark, monkeypatch):
     assert limits and 100 * max(limits) < 1 << 30
 
 
+def test_large_sets_of_ids_are_never_broadcast(spark, monkeypatch):
+    plans, new_rows = [], ingest.new_rows
+
+    def noted(*args):
+        rows = new_rows(*args)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+    monkeypatch.setattr(ingest, "new_rows", noted)
+    monkeypatch.setattr(ingest, "BATCH_BROADCAST_BYTES", -1)   # every set counts as large
+    inserts = work_dir(spark, "test-large-ids")
+    make_dirs(inserts)
+    ingest.save_batch(spark.createDataFrame(_rows(), STAGED_SCHEMA), 0, _trip_table(spark), inserts)
+    assert "Join" in plans[0] and "Broadcast" not in plans[0]
+
+
 def test_changelog_replay_writes_an_epoch_once(spark):
     from veloflow.streaming.staged import changelog_writer, read_changelog
     root = work_dir(spark, "test-changelog")

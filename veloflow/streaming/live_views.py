@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.reports import publish_report_views
-from .ingest import stream_ingest
+from ..session import session_conf
+from .ingest import LIST_IN_FEW_TASKS, stream_ingest
 
 
 def live_report_views(spark: SparkSession, folder: str, table: str, inserts: str | None = None,
@@ -17,6 +18,7 @@ def live_report_views(spark: SparkSession, folder: str, table: str, inserts: str
     them afterwards.  To go on after a stop, pass the same ``inserts`` and
     ``checkpoint`` folders.
     """
-    publish_report_views(spark, table).collect()
+    with session_conf(spark, LIST_IN_FEW_TASKS):
+        publish_report_views(spark, table).collect()
     stream_ingest(spark, folder, table, inserts, checkpoint, max_files)
     return spark.table("Top_Start_Stations_Weekly")
